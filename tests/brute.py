@@ -81,3 +81,35 @@ def clean_tokens(genres: str | None):
         return []
     bare = re.sub(r"[\[\]'\"]", "", genres)
     return [p.strip() for p in bare.split(",") if p.strip() != ""]
+
+
+def preferred(users: list[dict], n: int = 3):
+    """{username: [(genre, score or None, source)]}"""
+    out = {}
+    for u in users:
+        scores, first = {}, {}
+        for i, (_, r, genres) in enumerate(rating_entries(u["ratings"])):
+            for j, g in enumerate(genres):
+                scores.setdefault(g, []).append(r)
+                first.setdefault(g, (i, j))
+        if scores:
+            ranked = sorted(scores, key=lambda g: (-sum(scores[g]) / len(scores[g]), first[g]))[:n]
+            out[u["username"]] = [(g, sum(scores[g]) / len(scores[g]), "ratings") for g in ranked]
+        else:
+            names = [x.strip() for x in (u["genres"] or "").split(",") if x.strip()][:n]
+            if names:
+                out[u["username"]] = [(g, None, "registration") for g in names]
+    return out
+
+
+def listings(catalog: list[dict]):
+    seen, out = set(), []
+    for r in sorted(catalog, key=lambda r: r["line_no"]):
+        if r["line_no"] not in seen:
+            seen.add(r["line_no"])
+            out.append(r)
+    return out
+
+
+def genre_match(listing: dict, genre: str) -> bool:
+    return genre.strip().lower() in [t.lower() for t in clean_tokens(listing["genres"])]
