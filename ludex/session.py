@@ -14,7 +14,7 @@ OUTPUT_CONF = "spark.ludex.output.dir"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "ludex") -> SparkSession:
+                  app_name: str = "ludex", checkpoint: str | None = None) -> SparkSession:
     """A local session with the settings the jobs are written for.
 
     On a cluster build the session with the cluster's own settings instead;
@@ -32,6 +32,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "16g")
+        .config(CHECKPOINT_CONF, checkpoint or tempfile.mkdtemp(prefix="ludex-ckpt-"))
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -46,7 +47,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     a missing setting is an error, since a machine-local folder is not shared
     by executors.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
@@ -54,8 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
         path = tempfile.mkdtemp(prefix="ludex-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 

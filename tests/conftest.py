@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -21,8 +20,6 @@ def sf_dir(sf: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=4, shuffle_partitions=4, app_name="ludex-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ludex-test-ckpt-"))
     yield s
 
 
