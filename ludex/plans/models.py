@@ -153,11 +153,12 @@ def gaussian_nb_classifier(rows: DataFrame) -> DataFrame:
 
 
 def tree_rules(debug: str, depth: int) -> str:
-    """The rules of a tree's debug text down to ``depth`` levels."""
+    """The rules of a tree's debug text down to ``depth`` levels (Spark
+    indents the root split by two blanks and each deeper level by one more)."""
     keep = []
     for line in debug.splitlines()[1:]:
-        indent = (len(line) - len(line.lstrip(" "))) // 2
-        if indent <= depth:
+        level = len(line) - len(line.lstrip(" ")) - 1
+        if level <= depth:
             keep.append(line)
     return "\n".join(keep)
 
@@ -497,39 +498,59 @@ def _local_epoch(vec, sizes, x, y, alpha, lr, batch, seed):
     return _flatten(ws, bs)
 
 
-def train_mlp(train: DataFrame, xs, label: str, hidden, epochs: int = 200, alpha: float = 1e-4,
-              lr: float = 1e-3, batch: int = 200, seed: int = SEED) -> np.ndarray:
-    """Fully connected ReLU regressor trained by data-parallel passes: each
-    pass broadcasts the weights, every partition runs mini-batch Adam over
-    its rows, and the new weights are the row-weighted mean of the
-    partitions' weights."""
+def train_mlps(train: DataFrame, xs, label: str, specs, epochs: int = 200, alpha: float = 1e-4,
+               lr: float = 1e-3, batch: int = 200, seed: int = SEED, group: str | None = None) -> list:
+    """Fully connected ReLU regressors trained by data-parallel passes.
+
+    ``specs`` lists (hidden sizes, member value or None).  Each pass
+    broadcasts every network's weights once; each partition runs mini-batch
+    Adam over its rows for every network (only rows whose ``group`` equals
+    the network's member value, or all rows for None), and each network's new weights
+    are the row-weighted mean of the partitions' weights.  Several networks
+    (architectures, or cross-validation folds) thus share every data pass.
+    """
     spark = train.sparkSession
-    sizes = [len(xs), *hidden, 1]
+    sizes = [[len(xs), *hidden, 1] for hidden, _ in specs]
     rng = np.random.default_rng(seed)
-    ws, bs = _init_layers(sizes, rng)
-    bs[-1][:] = train.agg(F.avg(label)).first()[0] or 0.0
-    vec = _flatten(ws, bs)
-    data = train.select(*xs, label).checkpoint(eager=True)
+    vecs = []
+    for k, (hidden, member) in enumerate(specs):
+        ws, bs = _init_layers(sizes[k], rng)
+        src = train if member is None else train.where(F.col(group) == member)
+        bs[-1][:] = src.agg(F.avg(label)).first()[0] or 0.0
+        vecs.append(_flatten(ws, bs))
+    cols = [*xs, label] + ([group] if group else [])
+    data = train.select(*cols).checkpoint(eager=True)
+    members = [member for _, member in specs]
     for epoch in range(epochs):
-        bv = spark.sparkContext.broadcast(vec)
+        bv = spark.sparkContext.broadcast(vecs)
 
         def run(batches, bv=bv, epoch=epoch):
-            frames = list(batches)
+            frames = [b for b in batches if len(b)]
             if not frames:
                 return
             pdf = pd.concat(frames)
-            if len(pdf) == 0:
-                return
-            x = pdf[list(xs)].to_numpy(float)
-            y = pdf[label].to_numpy(float)
-            new = _local_epoch(bv.value, sizes, x, y, alpha, lr, batch, seed + epoch)
-            yield pd.DataFrame({"n": [len(x)], "w": [new.tolist()]})
-
-        parts = data.mapInPandas(run, "n long, w array<double>").collect()
-        total = sum(p.n for p in parts)
-        vec = sum(np.asarray(p.w) * p.n for p in parts) / total
+            x_all = pdf[list(xs)].to_numpy(float)
+            y_all = pdf[label].to_numpy(float)
+            g_all = pdf[group].to_numpy() if group else None
+            for k, vec in enumerate(bv.value):
+                keep = np.ones(len(x_all), bool) if members[k] is None else g_all == members[k]
+                if not keep.any():
+                    continue
+                new = _local_epoch(vec, sizes[k], x_all[keep], y_all[keep], alpha, lr, batch, seed + epoch)
+                yield pd.DataFrame({"k": [k], "n": [int(keep.sum())], "w": [new.tolist()]})
+
+        parts = data.mapInPandas(run, "k int, n long, w array<double>").collect()
+        for k in range(len(vecs)):
+            mine = [p for p in parts if p.k == k]
+            total = sum(p.n for p in mine)
+            if total:
+                vecs[k] = sum(np.asarray(p.w) * p.n for p in mine) / total
         bv.unpersist()
-    return vec
+    return vecs
+
+
+def train_mlp(train: DataFrame, xs, label: str, hidden, epochs: int = 200, **kw) -> np.ndarray:
+    return train_mlps(train, xs, label, [(hidden, None)], epochs, **kw)[0]
 
 
 def mlp_predict(df: DataFrame, vec: np.ndarray, xs, hidden) -> DataFrame:
@@ -554,10 +575,11 @@ ARCHITECTURES = {"10": (10,), "50,20": (50, 20)}
 def mlp_price_regressor(rows: DataFrame, epochs: int = 200) -> DataFrame:
     xs = _xs(rows)
     base = rows.select("split", "eur", *xs)
+    names = list(ARCHITECTURES)
+    vecs = train_mlps(base.where("split = 'train'"), xs, "eur", [(ARCHITECTURES[n], None) for n in names], epochs)
     out = []
-    for name, hidden in ARCHITECTURES.items():
-        vec = train_mlp(base.where("split = 'train'"), xs, "eur", hidden, epochs)
-        pred = mlp_predict(base.where("split = 'test'"), vec, xs, hidden)
+    for name, vec in zip(names, vecs):
+        pred = mlp_predict(base.where("split = 'test'"), vec, xs, ARCHITECTURES[name])
         out.append(regression_metrics(pred, "eur", "prediction").select(F.lit(name).alias("layers"), "*"))
     return out[0].unionByName(out[1])
 
