@@ -80,30 +80,35 @@ def cross_validate_models(rows: DataFrame, mlp_epochs: int = 200) -> DataFrame:
         data, xs = _fold_data(rows, "fold_strat", f)
         train, test = data.where("split = 'train'"), data.where("split = 'test'")
         n = train.count()
+        points = MD.weighted_points(train, "label", xs).checkpoint(eager=True)
         fits = {
-            "DecisionTree": DecisionTreeClassifier(labelCol="label", impurity="gini", maxDepth=5, maxBins=256, seed=SEED),
+            "DecisionTree": DecisionTreeClassifier(labelCol="label", impurity="gini", maxDepth=5, maxBins=256,
+                                                   seed=SEED, weightCol="w"),
             "LogisticRegression": LogisticRegression(labelCol="label", regParam=1.0 / n, standardization=False,
-                                                     maxIter=1000, tol=1e-10),
-            "NaiveBayes": NaiveBayes(labelCol="label", modelType="gaussian"),
-            "SVM": LinearSVC(labelCol="label", regParam=1.0 / n, maxIter=1000, standardization=False, tol=1e-8),
+                                                     maxIter=1000, tol=1e-10, weightCol="w"),
+            "NaiveBayes": NaiveBayes(labelCol="label", modelType="gaussian", weightCol="w"),
+            "SVM": LinearSVC(labelCol="label", regParam=1.0 / n, maxIter=200, standardization=False, tol=1e-6,
+                             weightCol="w"),
         }
         for name, est in fits.items():
-            out.append((name, f, "accuracy", _accuracy(est.fit(train).transform(test))))
+            out.append((name, f, "accuracy", _accuracy(est.fit(points).transform(test))))
         preds = MD.knn_predictions(train, test, xs, ks=[5])
         out.append(("KNN", f, "accuracy", _accuracy(test.join(preds, xs))))
     for f in range(1, FOLDS + 1):
         data, xs = _fold_data(rows, "fold_plain", f)
         train, test = data.where("split = 'train'"), data.where("split = 'test'")
         sy, n = train.agg(F.stddev_pop("eur"), F.count(F.lit(1))).first()
+        points = MD.weighted_points(train, "eur", xs).checkpoint(eager=True)
         fits = {
-            "LinearRegression": LinearRegression(labelCol="eur", regParam=0.0, solver="normal", standardization=False),
+            "LinearRegression": LinearRegression(labelCol="eur", regParam=0.0, solver="normal", standardization=False,
+                                                 weightCol="w"),
             "Ridge": LinearRegression(labelCol="eur", elasticNetParam=0.0, regParam=sy / n, solver="normal",
-                                      standardization=False),
+                                      standardization=False, weightCol="w"),
             "Lasso": LinearRegression(labelCol="eur", elasticNetParam=1.0, regParam=1.0, standardization=False,
-                                      maxIter=1000, tol=1e-12),
+                                      maxIter=1000, tol=1e-12, weightCol="w"),
         }
         for name, est in fits.items():
-            out.append((name, f, "r2", _r2(est.fit(train).transform(test))))
+            out.append((name, f, "r2", _r2(est.fit(points).transform(test))))
         forest = _forest(seed=SEED).setPredictionCol("prediction").fit(train)
         out.append(("RandomForest", f, "r2", _r2(forest.transform(test))))
         km = KMeans(k=3, seed=SEED, featuresCol="features", predictionCol="cluster").fit(train)

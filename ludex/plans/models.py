@@ -79,6 +79,16 @@ def _xs(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("x") and c[1:].isdigit()]
 
 
+def weighted_points(rows: DataFrame, label: str, xs=None) -> DataFrame:
+    """Identical (features, label) rows collapsed into one point weighted by
+    its row count.  Every learner fitted on these points with ``weightCol``
+    minimises the same sum over rows, but each optimiser pass reads about
+    one point per game instead of every purchase row."""
+    xs = list(xs or _xs(rows))
+    pts = rows.groupBy(*xs, label).agg(F.count(F.lit(1)).cast("double").alias("w"))
+    return VectorAssembler(inputCols=xs, outputCol="features").transform(pts)
+
+
 def _per_split(pred: DataFrame, metric, splits, label: str, prediction: str = "prediction") -> DataFrame:
     parts = [metric(pred.where(F.col("split") == s), label, prediction).select(F.lit(s).alias("split"), "*")
              for s in splits]
@@ -93,21 +103,24 @@ def _per_split(pred: DataFrame, metric, splits, label: str, prediction: str = "p
 def linear_price_regression(rows: DataFrame) -> DataFrame:
     """Exact least squares (normal equations) on the train rows."""
     model = LinearRegression(featuresCol="features", labelCol="eur", regParam=0.0, solver="normal",
-                             standardization=False).fit(rows.where("split = 'train'"))
+                             standardization=False, weightCol="w").fit(
+        weighted_points(rows.where("split = 'train'"), "eur"))
     return _per_split(model.transform(rows), regression_metrics, SPLITS, "eur")
 
 
 def _penalised(rows: DataFrame, alphas, l1: bool) -> DataFrame:
     train = rows.where("split = 'train'")
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("eur").alias("sy")).first()
+    train = weighted_points(train, "eur").checkpoint(eager=True)
     out = []
     for alpha in alphas:
         if l1:
             lr = LinearRegression(featuresCol="features", labelCol="eur", elasticNetParam=1.0, regParam=alpha,
-                                  standardization=False, maxIter=1000, tol=1e-12)
+                                  standardization=False, maxIter=1000, tol=1e-12, weightCol="w")
         else:
             lr = LinearRegression(featuresCol="features", labelCol="eur", elasticNetParam=0.0,
-                                  regParam=alpha * stats.sy / stats.n, standardization=False, solver="normal")
+                                  regParam=alpha * stats.sy / stats.n, standardization=False, solver="normal",
+                                  weightCol="w")
         model = lr.fit(train)
         m = regression_metrics(model.transform(rows.where("split = 'test'")), "eur", "prediction")
         nz = int(np.count_nonzero(model.coefficients.toArray()))
@@ -139,16 +152,17 @@ def lasso_alpha_sweep(rows: DataFrame, alphas=ALPHAS) -> DataFrame:
 
 def logistic_expensive_classifier(rows: DataFrame, c: float = 1.0) -> DataFrame:
     """L2 logistic regression with strength C: regParam = 1 / (C * n)."""
-    train = rows.where("split = 'train'")
-    n = train.count()
+    train = weighted_points(rows.where("split = 'train'"), "label").checkpoint(eager=True)
+    n = train.agg(F.sum("w")).first()[0]
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (c * n),
-                               elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-10).fit(train)
+                               elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-10,
+                               weightCol="w").fit(train)
     return _per_split(model.transform(rows), classification_metrics, ("validation", "test"), "label")
 
 
 def gaussian_nb_classifier(rows: DataFrame) -> DataFrame:
-    model = NaiveBayes(featuresCol="features", labelCol="label", modelType="gaussian") \
-        .fit(rows.where("split = 'train'"))
+    model = NaiveBayes(featuresCol="features", labelCol="label", modelType="gaussian", weightCol="w") \
+        .fit(weighted_points(rows.where("split = 'train'"), "label"))
     return _per_split(model.transform(rows), classification_metrics, ("validation", "test"), "label")
 
 
@@ -165,7 +179,8 @@ def tree_rules(debug: str, depth: int) -> str:
 
 def expensive_tree_classifier(rows: DataFrame, rules_path: str | None = None) -> DataFrame:
     model = DecisionTreeClassifier(featuresCol="features", labelCol="label", impurity="gini", maxDepth=5,
-                                   maxBins=256, seed=SEED).fit(rows.where("split = 'train'"))
+                                   maxBins=256, seed=SEED, weightCol="w").fit(
+        weighted_points(rows.where("split = 'train'"), "label"))
     if rules_path:
         os.makedirs(os.path.dirname(rules_path), exist_ok=True)
         with open(rules_path, "w") as fh:
@@ -197,21 +212,23 @@ def svm_kernel_comparison(rows: DataFrame, c: float = 1.0, rff_dims: int = 200)
     n = train.count()
     var = np.mean([train.agg(F.var_pop(x)).first()[0] for x in xs])
     gamma = 1.0 / (len(xs) * var) if var > 0 else 1.0
-    kernels = {
-        "linear": rows,
-        "rbf": _rff(rows, xs, gamma, rff_dims, SEED),
-        "poly": PolynomialExpansion(degree=3, inputCol="features", outputCol="poly").transform(rows)
-        .drop("features").withColumnRenamed("poly", "features"),
+    points = weighted_points(train, "label", xs).drop("features")
+    maps = {
+        "linear": lambda df: VectorAssembler(inputCols=xs, outputCol="features").transform(df),
+        "rbf": lambda df: _rff(df, xs, gamma, rff_dims, SEED),
+        "poly": lambda df: PolynomialExpansion(degree=3, inputCol="base", outputCol="features").transform(
+            VectorAssembler(inputCols=xs, outputCol="base").transform(df)),
     }
+    test = rows.where("split = 'test'").select("label", *xs)
     out = []
-    for name, data in kernels.items():
-        data = data.select("split", "label", "features").checkpoint(eager=True)
-        svc = LinearSVC(featuresCol="features", labelCol="label", regParam=1.0 / (c * n), maxIter=1000,
-                        standardization=name != "linear", tol=1e-8)
+    for name, mapping in maps.items():
+        data = mapping(points).select("label", "w", "features").checkpoint(eager=True)
+        svc = LinearSVC(featuresCol="features", labelCol="label", regParam=1.0 / (c * n), maxIter=200,
+                        standardization=name != "linear", tol=1e-6, weightCol="w")
         start = time.perf_counter()
-        model = svc.fit(data.where("split = 'train'"))
+        model = svc.fit(data)
         secs = time.perf_counter() - start
-        m = classification_metrics(model.transform(data.where("split = 'test'")), "label", "prediction")
+        m = classification_metrics(model.transform(mapping(test)), "label", "prediction")
         out.append(m.select(F.lit(name).alias("kernel"), "accuracy", "precision", "recall", "f1",
                             F.lit(secs).alias("fit_seconds")))
     res = out[0].unionByName(out[1]).unionByName(out[2])
