@@ -17,7 +17,8 @@ from ludex.operators.sequence import sequential_index
 from ludex.plans import features as FE
 from ludex.plans import models as MD
 from ludex.plans.metrics import classification_metrics, regression_metrics
-from ludex.plans.price_model import SEED, _forest, train_price_model
+from ludex.plans.forest import BaggedForest, bootstrap_points
+from ludex.plans.price_model import FOREST_DEPTH, FOREST_TREES, SEED, train_price_model
 from ludex.session import output_dir
 from ludex.sources.tables import read_table
 
@@ -109,8 +110,9 @@ def cross_validate_models(rows: DataFrame, mlp_epochs: int = 200) -> DataFrame:
         }
         for name, est in fits.items():
             out.append((name, f, "r2", _r2(est.fit(points).transform(test))))
-        forest = _forest(seed=SEED).setPredictionCol("prediction").fit(train)
-        out.append(("RandomForest", f, "r2", _r2(forest.transform(test))))
+        bagged = bootstrap_points(train, xs, "eur", FOREST_TREES, SEED)
+        forest = BaggedForest.fit(bagged, "eur", FOREST_TREES, FOREST_DEPTH, SEED)
+        out.append(("RandomForest", f, "r2", _r2(forest.predict(test, output="prediction"))))
         km = KMeans(k=3, seed=SEED, featuresCol="features", predictionCol="cluster").fit(train)
         pts = km.transform(test).groupBy(*xs, "cluster").agg(F.count(F.lit(1)).alias("n"))
         out.append(("KMeans", f, "silhouette", MD.silhouette(pts, xs).first()[0]))

@@ -29,7 +29,8 @@ from ludex.functions.prices import clamp_free
 from ludex.operators.ranking import top_n
 from ludex.plans import features as FE
 from ludex.plans.metrics import classification_metrics, regression_metrics
-from ludex.plans.price_model import MAX_TREE_DEPTH, SEED, _forest
+from ludex.plans.forest import MAX_TREE_DEPTH, BaggedForest, bootstrap_points
+from ludex.plans.price_model import SEED
 from ludex.session import output_dir
 from ludex.sources.tables import read_table
 
@@ -392,15 +393,22 @@ def forest_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFra
     p = read_table(spark, data_dir, "purchases", with_row_key=True)
     feats, _, _ = FE.encode_price_features(FE.price_iqr_filter(p))
     rows = FE.assign_split(feats, seed, shares=(0.7, 0.3), names=("train", "test"))
-    rows = rows.select("split", "eur", *FE.PRICE_FEATURES)
+    rows = rows.select("split", "eur", *[F.col(c).cast("double").alias(c) for c in FE.PRICE_FEATURES])
     return VectorAssembler(inputCols=list(FE.PRICE_FEATURES), outputCol="features").transform(rows) \
         .checkpoint(eager=True)
 
 
+def _forest_metrics(forest: BaggedForest, test: DataFrame):
+    pred = forest.predict(test).withColumn("prediction", clamp_free(F.col("raw_prediction")))
+    return regression_metrics(pred, "eur", "prediction").first()
+
+
 def rf_depth_sweep(rows: DataFrame, depths=range(1, 50), trees: int = 25) -> DataFrame:
     """25-tree forests per maximum depth; depths beyond Spark's limit give
-    the rows of the deepest allowed forest."""
-    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    the rows of the deepest allowed forest.  All forests share one set of
+    bootstrap draws."""
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'").select("eur", "features")
+    points = bootstrap_points(train, list(FE.PRICE_FEATURES), "eur", trees, SEED)
     spark = rows.sparkSession
     fitted = {}
     out = []
@@ -408,10 +416,9 @@ def rf_depth_sweep(rows: DataFrame, depths=range(1, 50), trees: int = 25) -> Dat
         cap = min(d, MAX_TREE_DEPTH)
         if cap not in fitted:
             start = time.perf_counter()
-            model = _forest(trees, cap, seed=SEED).fit(train)
+            forest = BaggedForest.fit(points, "eur", trees, cap, SEED)
             secs = time.perf_counter() - start
-            pred = model.transform(test).withColumn("prediction", clamp_free(F.col("raw_prediction")))
-            m = regression_metrics(pred, "eur", "prediction").first()
+            m = _forest_metrics(forest, test)
             fitted[cap] = (m.rmse, m.mae, m.r2, secs)
         rmse, mae, r2, secs = fitted[cap]
         out.append((d, rmse, mae, r2, secs))
@@ -427,11 +434,9 @@ def rf_trees_sweep(rows: DataFrame, sizes=range(100, 201)) -> DataFrame:
     pass over the test rows."""
     sizes = list(sizes)
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
-    model = _forest(max(sizes), MAX_TREE_DEPTH, seed=SEED).fit(train)
-    scored = test.select("eur", "features")
-    for t, tree in enumerate(model.trees):
-        scored = tree.setPredictionCol(f"t{t}").transform(scored)
-    scored = scored.checkpoint(eager=True)
+    points = bootstrap_points(train, list(FE.PRICE_FEATURES), "eur", max(sizes), SEED)
+    forest = BaggedForest.fit(points, "eur", max(sizes), MAX_TREE_DEPTH, SEED)
+    scored = forest.tree_columns(test.select("eur", "features"), prefix="t").checkpoint(eager=True)
     cum = []
     running = None
     for t in range(max(sizes)):

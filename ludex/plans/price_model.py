@@ -14,7 +14,6 @@ import os
 import time
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,27 +22,18 @@ from ludex.functions.genres import form_names, genre_literal
 from ludex.functions.prices import charm_price, clamp_free
 from ludex.plans import features as FE
 from ludex.plans.catalog import first_listings
+from ludex.plans.forest import MAX_TREE_DEPTH, BaggedForest, bootstrap_points
 from ludex.plans.metrics import regression_metrics
 from ludex.session import output_dir
 from ludex.sources.sinks import replace_table
 from ludex.sources.tables import read_table
 
-# Spark grows trees at most 30 levels deep; deeper settings are capped here.
-MAX_TREE_DEPTH = 30
 FOREST_TREES = 25
 FOREST_DEPTH = 43
 SEED = 42
 SCALED = [f"scaled_{c}" for c in FE.PRICE_FEATURES]
 
 
-def _forest(num_trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, features: str = "features",
-            seed: int = SEED) -> RandomForestRegressor:
-    return RandomForestRegressor(
-        featuresCol=features, labelCol="eur", predictionCol="raw_prediction", numTrees=num_trees,
-        maxDepth=min(depth, MAX_TREE_DEPTH), featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
-        maxBins=256, minInstancesPerNode=1, seed=seed, maxMemoryInMB=512, cacheNodeIds=True)
-
-
 def _assemble(df: DataFrame, cols) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol="features").transform(df)
 
@@ -59,27 +49,27 @@ def prepared_rows(spark: SparkSession, data_dir: str, seed: int = SEED):
 class PriceModel:
     """Code tables, scaler statistics and forest of a trained price model."""
 
-    def __init__(self, dev: DataFrame, gen: DataFrame, scaler: DataFrame, forest: RandomForestRegressionModel):
+    def __init__(self, dev: DataFrame, gen: DataFrame, scaler: DataFrame, forest: BaggedForest):
         self.dev, self.gen, self.scaler, self.forest = dev, gen, scaler, forest
 
     def save(self, path: str) -> None:
         replace_table(self.dev, os.path.join(path, "developers_codes"))
         replace_table(self.gen, os.path.join(path, "genres_codes"))
         replace_table(self.scaler, os.path.join(path, "scaler"))
-        self.forest.write().overwrite().save(os.path.join(path, "forest"))
+        self.forest.save(os.path.join(path, "forest"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PriceModel":
         return cls(spark.read.parquet(os.path.join(path, "developers_codes")),
                    spark.read.parquet(os.path.join(path, "genres_codes")),
                    spark.read.parquet(os.path.join(path, "scaler")),
-                   RandomForestRegressionModel.load(os.path.join(path, "forest")))
+                   BaggedForest.load(os.path.join(path, "forest")))
 
     def predict(self, coded: DataFrame) -> DataFrame:
         """Add prediction (clamped: below 1 gives 0) to rows that carry the
         three raw features."""
         scaled = FE.apply_scaler(coded, self.scaler, FE.PRICE_FEATURES)
-        scored = self.forest.transform(_assemble(scaled, SCALED))
+        scored = self.forest.predict(_assemble(scaled, SCALED))
         return scored.withColumn("prediction", clamp_free(F.col("raw_prediction"))) \
             .drop("features", "raw_prediction", *SCALED)
 
@@ -93,9 +83,10 @@ def train_price_model(spark: SparkSession, data_dir: str, model_dir: str | None
     rows = rows.select("row_key", "split", "eur", *FE.PRICE_FEATURES).checkpoint(eager=True)
     train = F.col("split") == "train"
     scaler = FE.fit_scaler(rows, FE.PRICE_FEATURES, train).checkpoint(eager=True)
-    data = _assemble(FE.apply_scaler(rows, scaler, FE.PRICE_FEATURES), SCALED)
+    scaled = FE.apply_scaler(rows.where(train), scaler, FE.PRICE_FEATURES)
+    points = bootstrap_points(scaled, SCALED, "eur", FOREST_TREES, seed)
     start = time.perf_counter()
-    forest = _forest(seed=seed).fit(data.where(train))
+    forest = BaggedForest.fit(points, "eur", FOREST_TREES, FOREST_DEPTH, seed)
     fit_seconds = time.perf_counter() - start
     model = PriceModel(dev, gen, scaler, forest)
     model.save(out)
@@ -115,14 +106,14 @@ def train_price_model(spark: SparkSession, data_dir: str, model_dir: str | None
 def ensure_model(spark: SparkSession, data_dir: str) -> str:
     """Folder of the saved price model for ``data_dir``, trained when absent."""
     path = os.path.join(output_dir(spark, data_dir), "price_model")
-    if not os.path.exists(os.path.join(path, "forest")) or "://" in path:
+    if not os.path.exists(os.path.join(path, "forest", "forest.json")) or "://" in path:
         train_price_model(spark, data_dir, path).collect()
     return path
 
 
 def price_feature_importance(model: PriceModel) -> DataFrame:
     spark = model.dev.sparkSession
-    imp = model.forest.featureImportances.toArray()
+    imp = model.forest.feature_importances()
     rows = [(name, float(v)) for name, v in zip(FE.PRICE_FEATURES, imp)]
     return spark.createDataFrame(rows, "feature string, importance double") \
         .orderBy(F.desc("importance"), F.asc("feature"))
