@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ludex.plans import market, market_sql
 from ludex.sources.tables import PURCHASES
+from tests.conftest import sf_dir
 from tests.oracle import check
 
 CASES = [
@@ -31,9 +32,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_sql(spark, sf001, name, job, sql, ordered):
-    check(job(spark, sf001), sql, sf001, ordered=ordered)
+def test_report_matches_sql(spark, name, job, sql, ordered, folder):
+    data = sf_dir(folder)
+    check(job(spark, data), sql, data, ordered=ordered)
 
 
 def _rows(spark, rows):
