@@ -20,6 +20,7 @@ from ludex.plans.metrics import classification_metrics, regression_metrics
 from ludex.plans.forest import BaggedForest, bootstrap_points
 from ludex.plans.price_model import FOREST_DEPTH, FOREST_TREES, SEED, train_price_model
 from ludex.session import output_dir
+from ludex.sources.sinks import replace_table
 from ludex.sources.tables import read_table
 
 FOLDS = 5
@@ -267,7 +268,7 @@ def ward_clusters(points: DataFrame, micro: int = 200, clusters: int = 4, labels
         roots = {int(mc): root(i) for i, mc in enumerate(summary["micro"])}
         order = {r: k for k, r in enumerate(sorted(set(roots.values())))}
         lab = spark.createDataFrame([(mc, order[r]) for mc, r in roots.items()], "micro int, cluster int")
-        assigned.join(F.broadcast(lab), "micro").write.mode("overwrite").parquet(labels_path)
+        replace_table(assigned.join(F.broadcast(lab), "micro"), labels_path)
     return table
 
 

@@ -32,6 +32,7 @@ from ludex.plans.metrics import classification_metrics, regression_metrics
 from ludex.plans.forest import MAX_TREE_DEPTH, BaggedForest, bootstrap_points
 from ludex.plans.price_model import SEED
 from ludex.session import output_dir
+from ludex.sources.sinks import new_run_path, replace_table
 from ludex.sources.tables import read_table
 
 SPLITS = ("train", "validation", "test")
@@ -183,9 +184,10 @@ def expensive_tree_classifier(rows: DataFrame, rules_path: str | None = None) ->
                                    maxBins=256, seed=SEED, weightCol="w").fit(
         weighted_points(rows.where("split = 'train'"), "label"))
     if rules_path:
-        os.makedirs(os.path.dirname(rules_path), exist_ok=True)
-        with open(rules_path, "w") as fh:
-            fh.write(tree_rules(model.toDebugString, 3) + "\n")
+        spark = rows.sparkSession
+        text = spark.createDataFrame([(line,) for line in tree_rules(model.toDebugString, 3).splitlines()],
+                                     "value string")
+        text.coalesce(1).write.text(new_run_path(rules_path))
     return _per_split(model.transform(rows), classification_metrics, ("validation", "test"), "label")
 
 
@@ -382,7 +384,7 @@ def kmeans_k_sweep(points: DataFrame, ks=range(2, 11), starts: int = 10, labels_
     res = spark.createDataFrame(results, "k int, inertia double, silhouette double")
     chosen_k = sorted(results, key=lambda r: (-(r[2] if r[2] is not None else -2), r[0]))[0][0]
     if labels_path:
-        labelled[chosen_k].write.mode("overwrite").parquet(labels_path)
+        replace_table(labelled[chosen_k], labels_path)
     return res.withColumn("chosen", F.col("k") == chosen_k).orderBy("k")
 
 
@@ -646,7 +648,7 @@ def knn_k_sweep_job(spark, data_dir):
 
 def expensive_tree_classifier_job(spark, data_dir):
     rows = classification_rows(spark, data_dir, list(FE.PRICE_FEATURES), 3)
-    return expensive_tree_classifier(rows, os.path.join(output_dir(spark, data_dir), "tree_rules.txt"))
+    return expensive_tree_classifier(rows, os.path.join(output_dir(spark, data_dir), "tree_rules"))
 
 
 def kmeans_k_sweep_job(spark, data_dir):

@@ -9,7 +9,6 @@ load that folder once and score whole DataFrames.
 
 from __future__ import annotations
 
-import json
 import os
 import time
 
@@ -25,7 +24,7 @@ from ludex.plans.catalog import first_listings
 from ludex.plans.forest import MAX_TREE_DEPTH, BaggedForest, bootstrap_points
 from ludex.plans.metrics import regression_metrics
 from ludex.session import output_dir
-from ludex.sources.sinks import replace_table
+from ludex.sources.sinks import latest_run, mark_ready, new_run_path, replace_table
 from ludex.sources.tables import read_table
 
 FOREST_TREES = 25
@@ -52,18 +51,28 @@ class PriceModel:
     def __init__(self, dev: DataFrame, gen: DataFrame, scaler: DataFrame, forest: BaggedForest):
         self.dev, self.gen, self.scaler, self.forest = dev, gen, scaler, forest
 
-    def save(self, path: str) -> None:
-        replace_table(self.dev, os.path.join(path, "developers_codes"))
-        replace_table(self.gen, os.path.join(path, "genres_codes"))
-        replace_table(self.scaler, os.path.join(path, "scaler"))
-        self.forest.save(os.path.join(path, "forest"))
+    def save(self, model_dir: str) -> str:
+        """Save as a new run of ``model_dir``; the run becomes visible to
+        ``load`` only once every part is written."""
+        spark = self.dev.sparkSession
+        run = new_run_path(model_dir)
+        self.dev.write.parquet(os.path.join(run, "developers_codes"))
+        self.gen.write.parquet(os.path.join(run, "genres_codes"))
+        self.scaler.write.parquet(os.path.join(run, "scaler"))
+        self.forest.save(os.path.join(run, "forest"))
+        mark_ready(spark, run)
+        return run
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "PriceModel":
-        return cls(spark.read.parquet(os.path.join(path, "developers_codes")),
-                   spark.read.parquet(os.path.join(path, "genres_codes")),
-                   spark.read.parquet(os.path.join(path, "scaler")),
-                   BaggedForest.load(os.path.join(path, "forest")))
+    def load(cls, spark: SparkSession, model_dir: str) -> "PriceModel":
+        """The newest complete run of ``model_dir``."""
+        run = latest_run(spark, model_dir, marker="_READY")
+        if run is None:
+            raise FileNotFoundError(f"no saved price model in {model_dir}")
+        return cls(spark.read.parquet(os.path.join(run, "developers_codes")),
+                   spark.read.parquet(os.path.join(run, "genres_codes")),
+                   spark.read.parquet(os.path.join(run, "scaler")),
+                   BaggedForest.load(os.path.join(run, "forest")))
 
     def predict(self, coded: DataFrame) -> DataFrame:
         """Add prediction (clamped: below 1 gives 0) to rows that carry the
@@ -89,13 +98,13 @@ def train_price_model(spark: SparkSession, data_dir: str, model_dir: str | None
     forest = BaggedForest.fit(points, "eur", FOREST_TREES, FOREST_DEPTH, seed)
     fit_seconds = time.perf_counter() - start
     model = PriceModel(dev, gen, scaler, forest)
-    model.save(out)
+    run = model.save(out)
     held = model.predict(rows.where(~train))
     written = replace_table(held.select("split", *FE.PRICE_FEATURES, "eur", "prediction"),
                             os.path.join(out, "heldout_predictions"))
-    with open(os.path.join(out, "fit.json"), "w") as fh:
-        json.dump({"fit_seconds": fit_seconds, "trees": FOREST_TREES,
-                   "max_depth": min(FOREST_DEPTH, MAX_TREE_DEPTH)}, fh)
+    spark.createDataFrame([(run, fit_seconds, FOREST_TREES, min(FOREST_DEPTH, MAX_TREE_DEPTH))],
+                          "model_run string, fit_seconds double, trees int, max_depth int") \
+        .write.parquet(new_run_path(os.path.join(out, "fit_log")))
     per_split = []
     for name in ("validation", "test"):
         m = regression_metrics(written.where(F.col("split") == name), "eur", "prediction")
@@ -106,7 +115,7 @@ def train_price_model(spark: SparkSession, data_dir: str, model_dir: str | None
 def ensure_model(spark: SparkSession, data_dir: str) -> str:
     """Folder of the saved price model for ``data_dir``, trained when absent."""
     path = os.path.join(output_dir(spark, data_dir), "price_model")
-    if not os.path.exists(os.path.join(path, "forest", "forest.json")) or "://" in path:
+    if latest_run(spark, path, marker="_READY") is None:
         train_price_model(spark, data_dir, path).collect()
     return path
 

@@ -1,34 +1,79 @@
 """Table sinks.
 
-Tables are parquet folders.  ``replace_table`` writes a whole table again
-(the rerun of a job gives the same table, never a doubled one).  Jobs that
-read a table and write its next state write each state to a new version
-folder, since Spark cannot overwrite a path it is reading from.
+A table is a folder of runs: every write goes to a new, time-ordered
+``run=...`` folder and nothing already there is ever overwritten or
+deleted.  Rerunning a job therefore gives a whole new table, never a
+doubled one, readers of an older run are never disturbed, and readers that
+want the current table take the newest complete run.  A run is complete
+once its ``_SUCCESS`` marker (written by Spark's committer) or, for model
+folders, its ``_READY`` marker exists.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+RUN_PREFIX = "run="
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the whole content of the table at ``path`` and return
-    the table read back (later actions read the written files, not the
-    plan again)."""
-    writer = df.write.mode("overwrite")
+
+def new_run_path(table_dir: str) -> str:
+    """A fresh folder for the next run of a table (sorts after older runs)."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{table_dir.rstrip('/')}/{RUN_PREFIX}{stamp}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+
+
+def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new run of the table and return it read back (later
+    actions read the written files, not the plan again)."""
+    target = new_run_path(table_dir)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
 
+def list_runs(spark: SparkSession, table_dir: str, marker: str = "_SUCCESS") -> list[str]:
+    """Complete runs of a table, oldest first."""
+    fs, p, jvm = _fs(spark, table_dir)
+    if not fs.exists(p):
+        return []
+    runs = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(RUN_PREFIX):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
+                runs.append(status.getPath().toString())
+    return sorted(runs)
 
-def new_version_path(table_dir: str) -> str:
-    """A fresh folder for the next state of a versioned table."""
-    return os.path.join(table_dir, f"version={uuid.uuid4().hex}")
 
+def latest_run(spark: SparkSession, table_dir: str, marker: str = "_SUCCESS") -> str | None:
+    runs = list_runs(spark, table_dir, marker)
+    return runs[-1] if runs else None
 
-def read_table_at(spark: SparkSession, path: str) -> DataFrame:
+
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    path = latest_run(spark, table_dir)
+    if path is None:
+        raise FileNotFoundError(f"no complete run of {table_dir}")
     return spark.read.parquet(path)
+
+
+def mark_ready(spark: SparkSession, run_dir: str, marker: str = "_READY") -> None:
+    """Write the empty marker that makes a multi-part run (a model) visible."""
+    fs, p, jvm = _fs(spark, os.path.join(run_dir, marker))
+    fs.create(p, False).close()
+
+
+def join_path(*parts: str) -> str:
+    return os.path.join(*parts)
