@@ -5,7 +5,7 @@ lasso regression, logistic regression, naive Bayes, decision trees, random
 forests, linear SVM, K-means).  Where it has none, the work is still
 distributed: k-nearest neighbours and the Euclidean silhouette collapse rows
 to distinct feature points and score blocks of points against a broadcast of
-the (size-checked) reference points; the neural network is trained by
+the (size-checked) training points; the neural network is trained by
 data-parallel passes whose per-partition updates are averaged.
 """
 
