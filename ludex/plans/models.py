@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,8 @@ from ludex.sources.tables import read_table
 SPLITS = ("train", "validation", "test")
 # Distinct feature points broadcast to every task are capped at this count.
 MAX_BROADCAST_POINTS = 2_000_000
+# Independent model fits submitted to Spark at the same time.
+PARALLEL_FITS = 8
 
 
 # ---------------------------------------------------------------- inputs
@@ -364,14 +367,19 @@ def kmeans_k_sweep(points: DataFrame, ks=range(2, 11), starts: int = 10, labels_
     xs = ["x1", "x2"]
     data = VectorAssembler(inputCols=xs, outputCol="features").transform(points)
     results, labelled = [], {}
+    data = data.checkpoint(eager=True)
+
+    def fit(task):
+        k, start = task
+        m = KMeans(k=k, seed=SEED + start, weightCol="n", featuresCol="features", predictionCol="cluster",
+                   maxIter=100, tol=1e-8).fit(data)
+        return k, start, m.summary.trainingCost, m
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        fitted = list(pool.map(fit, [(k, s) for k in ks for s in range(starts)]))
     for k in ks:
-        best = None
-        for s in range(starts):
-            m = KMeans(k=k, seed=SEED + s, weightCol="n", featuresCol="features", predictionCol="cluster",
-                       maxIter=100, tol=1e-8).fit(data)
-            cost = m.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, m)
+        best = min(((cost, start, m) for kk, start, cost, m in fitted if kk == k), key=lambda x: (x[0], x[1]))
+        best = (best[0], best[2])
         lab = best[1].transform(data).drop("features")
         centres = best[1].clusterCenters()
         cx = F.element_at(F.array(*[F.lit(float(c[0])) for c in centres]), F.col("cluster") + 1)
@@ -412,18 +420,18 @@ def rf_depth_sweep(rows: DataFrame, depths=range(1, 50), trees: int = 25) -> Dat
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'").select("eur", "features")
     points = bootstrap_points(train, list(FE.PRICE_FEATURES), "eur", trees, SEED)
     spark = rows.sparkSession
-    fitted = {}
-    out = []
-    for d in depths:
-        cap = min(d, MAX_TREE_DEPTH)
-        if cap not in fitted:
-            start = time.perf_counter()
-            forest = BaggedForest.fit(points, "eur", trees, cap, SEED)
-            secs = time.perf_counter() - start
-            m = _forest_metrics(forest, test)
-            fitted[cap] = (m.rmse, m.mae, m.r2, secs)
-        rmse, mae, r2, secs = fitted[cap]
-        out.append((d, rmse, mae, r2, secs))
+    caps = sorted({min(d, MAX_TREE_DEPTH) for d in depths})
+
+    def fit(cap):
+        start = time.perf_counter()
+        forest = BaggedForest.fit(points, "eur", trees, cap, SEED, parallelism=trees)
+        secs = time.perf_counter() - start
+        m = _forest_metrics(forest, test)
+        return cap, (m.rmse, m.mae, m.r2, secs)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        fitted = dict(pool.map(fit, caps))
+    out = [(d, *fitted[min(d, MAX_TREE_DEPTH)]) for d in depths]
     res = spark.createDataFrame(out, "depth int, rmse double, mae double, r2 double, fit_seconds double")
     top = top_n(res, 3, [F.asc("rmse"), F.asc("depth")], rank_col=None).select("depth", F.lit(True).alias("top3"))
     return res.join(top, "depth", "left").withColumn("top3", F.coalesce("top3", F.lit(False))).orderBy("depth")
