@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, NaiveBayes
@@ -74,49 +75,58 @@ def _r2(pred: DataFrame) -> float:
     return regression_metrics(pred, "eur", "prediction").first().r2
 
 
+def _classifier_fold(rows: DataFrame, f: int):
+    data, xs = _fold_data(rows, "fold_strat", f)
+    train, test = data.where("split = 'train'"), data.where("split = 'test'")
+    n = train.count()
+    points = MD.weighted_points(train, "label", xs).checkpoint(eager=True)
+    fits = {
+        "DecisionTree": DecisionTreeClassifier(labelCol="label", impurity="gini", maxDepth=5, maxBins=256,
+                                               seed=SEED, weightCol="w"),
+        "LogisticRegression": LogisticRegression(labelCol="label", regParam=1.0 / n, standardization=False,
+                                                 maxIter=1000, tol=1e-10, weightCol="w"),
+        "NaiveBayes": NaiveBayes(labelCol="label", modelType="gaussian", weightCol="w"),
+        "SVM": LinearSVC(labelCol="label", regParam=1.0 / n, maxIter=200, standardization=False, tol=1e-6,
+                         weightCol="w"),
+    }
+    out = [(name, f, "accuracy", _accuracy(est.fit(points).transform(test))) for name, est in fits.items()]
+    preds = MD.knn_predictions(train, test, xs, ks=[5])
+    out.append(("KNN", f, "accuracy", _accuracy(test.join(preds, xs))))
+    return out
+
+
+def _regressor_fold(rows: DataFrame, f: int):
+    data, xs = _fold_data(rows, "fold_plain", f)
+    train, test = data.where("split = 'train'"), data.where("split = 'test'")
+    sy, n = train.agg(F.stddev_pop("eur"), F.count(F.lit(1))).first()
+    points = MD.weighted_points(train, "eur", xs).checkpoint(eager=True)
+    fits = {
+        "LinearRegression": LinearRegression(labelCol="eur", regParam=0.0, solver="normal", standardization=False,
+                                             weightCol="w"),
+        "Ridge": LinearRegression(labelCol="eur", elasticNetParam=0.0, regParam=sy / n, solver="normal",
+                                  standardization=False, weightCol="w"),
+        "Lasso": LinearRegression(labelCol="eur", elasticNetParam=1.0, regParam=1.0, standardization=False,
+                                  maxIter=1000, tol=1e-12, weightCol="w"),
+    }
+    out = [(name, f, "r2", _r2(est.fit(points).transform(test))) for name, est in fits.items()]
+    bagged = bootstrap_points(train, xs, "eur", FOREST_TREES, SEED)
+    forest = BaggedForest.fit(bagged, "eur", FOREST_TREES, FOREST_DEPTH, SEED, parallelism=8)
+    out.append(("RandomForest", f, "r2", _r2(forest.predict(test, output="prediction"))))
+    km = KMeans(k=3, seed=SEED, featuresCol="features", predictionCol="cluster").fit(train)
+    pts = km.transform(test).groupBy(*xs, "cluster").agg(F.count(F.lit(1)).alias("n"))
+    out.append(("KMeans", f, "silhouette", MD.silhouette(pts, xs).first()[0]))
+    return out
+
+
 def cross_validate_models(rows: DataFrame, mlp_epochs: int = 200) -> DataFrame:
-    """Per model family and fold, the held-out score; fold 0 is the mean."""
+    """Per model family and fold, the held-out score; fold 0 is the mean.
+
+    The folds are independent, so they are submitted to Spark side by side."""
     spark = rows.sparkSession
-    out = []
-    for f in range(1, FOLDS + 1):
-        data, xs = _fold_data(rows, "fold_strat", f)
-        train, test = data.where("split = 'train'"), data.where("split = 'test'")
-        n = train.count()
-        points = MD.weighted_points(train, "label", xs).checkpoint(eager=True)
-        fits = {
-            "DecisionTree": DecisionTreeClassifier(labelCol="label", impurity="gini", maxDepth=5, maxBins=256,
-                                                   seed=SEED, weightCol="w"),
-            "LogisticRegression": LogisticRegression(labelCol="label", regParam=1.0 / n, standardization=False,
-                                                     maxIter=1000, tol=1e-10, weightCol="w"),
-            "NaiveBayes": NaiveBayes(labelCol="label", modelType="gaussian", weightCol="w"),
-            "SVM": LinearSVC(labelCol="label", regParam=1.0 / n, maxIter=200, standardization=False, tol=1e-6,
-                             weightCol="w"),
-        }
-        for name, est in fits.items():
-            out.append((name, f, "accuracy", _accuracy(est.fit(points).transform(test))))
-        preds = MD.knn_predictions(train, test, xs, ks=[5])
-        out.append(("KNN", f, "accuracy", _accuracy(test.join(preds, xs))))
-    for f in range(1, FOLDS + 1):
-        data, xs = _fold_data(rows, "fold_plain", f)
-        train, test = data.where("split = 'train'"), data.where("split = 'test'")
-        sy, n = train.agg(F.stddev_pop("eur"), F.count(F.lit(1))).first()
-        points = MD.weighted_points(train, "eur", xs).checkpoint(eager=True)
-        fits = {
-            "LinearRegression": LinearRegression(labelCol="eur", regParam=0.0, solver="normal", standardization=False,
-                                                 weightCol="w"),
-            "Ridge": LinearRegression(labelCol="eur", elasticNetParam=0.0, regParam=sy / n, solver="normal",
-                                      standardization=False, weightCol="w"),
-            "Lasso": LinearRegression(labelCol="eur", elasticNetParam=1.0, regParam=1.0, standardization=False,
-                                      maxIter=1000, tol=1e-12, weightCol="w"),
-        }
-        for name, est in fits.items():
-            out.append((name, f, "r2", _r2(est.fit(points).transform(test))))
-        bagged = bootstrap_points(train, xs, "eur", FOREST_TREES, SEED)
-        forest = BaggedForest.fit(bagged, "eur", FOREST_TREES, FOREST_DEPTH, SEED)
-        out.append(("RandomForest", f, "r2", _r2(forest.predict(test, output="prediction"))))
-        km = KMeans(k=3, seed=SEED, featuresCol="features", predictionCol="cluster").fit(train)
-        pts = km.transform(test).groupBy(*xs, "cluster").agg(F.count(F.lit(1)).alias("n"))
-        out.append(("KMeans", f, "silhouette", MD.silhouette(pts, xs).first()[0]))
+    tasks = [(_classifier_fold, f) for f in range(1, FOLDS + 1)] + [(_regressor_fold, f) for f in range(1, FOLDS + 1)]
+    with ThreadPoolExecutor(max_workers=FOLDS) as pool:
+        parts = list(pool.map(lambda t: t[0](rows, t[1]), tasks))
+    out = [row for part in parts for row in part]
     out += _cv_mlp(rows, mlp_epochs)
     res = spark.createDataFrame(out, "model string, fold int, kind string, score double")
     means = res.groupBy("model", "kind").agg(F.avg("score").alias("score")).select(
