@@ -181,33 +181,41 @@ def compare_models(classifier_rows: dict[str, DataFrame], regressor_rows: dict[s
     best_c = top_n(table.where("task = 'classification'"), 1, [F.desc("f1"), F.asc("model")], rank_col=None)
     best_r = top_n(table.where("task = 'regression'"), 1, [F.asc("rmse"), F.asc("model")], rank_col=None)
     best = best_c.select("model").unionByName(best_r.select("model")).withColumn("best", F.lit(True))
-    return table.join(best, "model", "left").withColumn("best", F.coalesce("best", F.lit(False))) \
-        .orderBy("task", "model")
+    return table.join(best, "model", "left").select(
+        "task", "model", "accuracy", "precision", "recall", "f1", "rmse", "mae", "r2",
+        F.coalesce("best", F.lit(False)).alias("best")).orderBy("task", "model")
 
 
 def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    codes2 = MD._codes2(spark, data_dir)
-    tree_rows = MD.classification_rows(spark, data_dir, list(FE.PRICE_FEATURES), 3)
+    """Runs the source jobs side by side (they are independent) and tables
+    their test rows."""
     test = "split = 'test'"
-    classifiers = {
-        "decision_tree": MD.expensive_tree_classifier(tree_rows).where(test),
-        "logistic_regression": MD.logistic_expensive_classifier(codes2).where(test),
-        "gaussian_nb": MD.gaussian_nb_classifier(codes2).where(test),
+
+    def codes2():
+        return MD._codes2(spark, data_dir)
+
+    jobs = {
+        "decision_tree": lambda: MD.expensive_tree_classifier(
+            MD.classification_rows(spark, data_dir, list(FE.PRICE_FEATURES), 3)).where(test),
+        "logistic_regression": lambda: MD.logistic_expensive_classifier(codes2()).where(test),
+        "gaussian_nb": lambda: MD.gaussian_nb_classifier(codes2()).where(test),
+        "svm": lambda: MD.svm_kernel_comparison(codes2()),
+        "knn": lambda: MD.knn_k_sweep(codes2()).where("chosen"),
+        "linear_regression": lambda: MD.linear_price_regression(MD.regression_rows(spark, data_dir, 3)).where(test),
+        "ridge": lambda: MD.ridge_alpha_sweep(MD.regression_rows(spark, data_dir, 2)).where("best"),
+        "lasso": lambda: MD.lasso_alpha_sweep(MD.regression_rows(spark, data_dir, 2)).where("best"),
+        "random_forest": lambda: train_price_model(spark, data_dir).where(test),
+        "mlp": lambda: MD.mlp_price_regressor(MD.regression_rows(spark, data_dir, None)),
     }
-    svm = MD.svm_kernel_comparison(codes2).checkpoint(eager=True)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        done = dict(zip(jobs, pool.map(lambda fn: fn().checkpoint(eager=True), jobs.values())))
+    classifiers = {k: done[k] for k in ("decision_tree", "logistic_regression", "gaussian_nb")}
     for kernel in ("linear", "rbf", "poly"):
-        classifiers[f"svm_{kernel}"] = svm.where(F.col("kernel") == kernel)
-    classifiers["knn"] = MD.knn_k_sweep(codes2).where("chosen")
-    regressors = {
-        "linear_regression": MD.linear_price_regression(MD.regression_rows(spark, data_dir, 3)).where(test),
-    }
-    two = MD.regression_rows(spark, data_dir, 2)
-    regressors["ridge"] = MD.ridge_alpha_sweep(two).where("best")
-    regressors["lasso"] = MD.lasso_alpha_sweep(two).where("best")
-    regressors["random_forest"] = train_price_model(spark, data_dir).where(test)
-    mlp = MD.mlp_price_regressor(MD.regression_rows(spark, data_dir, None)).checkpoint(eager=True)
+        classifiers[f"svm_{kernel}"] = done["svm"].where(F.col("kernel") == kernel)
+    classifiers["knn"] = done["knn"]
+    regressors = {k: done[k] for k in ("linear_regression", "ridge", "lasso", "random_forest")}
     for layers in MD.ARCHITECTURES:
-        regressors[f"mlp_{layers.replace(',', '_')}"] = mlp.where(F.col("layers") == layers)
+        regressors[f"mlp_{layers.replace(',', '_')}"] = done["mlp"].where(F.col("layers") == layers)
     return compare_models(classifiers, regressors)
 
 
