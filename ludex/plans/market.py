@@ -295,6 +295,21 @@ def price_year_correlation(p: DataFrame) -> DataFrame:
     return s.select(F.inline(cells))
 
 
+def genre_price_trend(p: DataFrame) -> DataFrame:
+    """Mean price per cleaned genre and release year, with row counts: the
+    price-over-time chart split by genre.  Rows are pre-aggregated per
+    (genres text, release_date text) before the genre list is exploded; a
+    genre repeated inside one row counts once for that row."""
+    pre = p.groupBy("genres", "release_date").agg(F.sum("eur").alias("s"), F.count("eur").alias("c"),
+                                                  F.count(F.lit(1)).alias("n"))
+    y = pre.select(release_year("release_date").alias("release_year"), "s", "c", "n",
+                   F.explode(F.array_distinct(genre_list("genres"))).alias("genre")) \
+        .where(F.col("release_year").isNotNull())
+    return y.groupBy("genre", "release_year").agg(
+        F.try_divide(F.sum("s"), F.sum("c")).alias("avg_price"), F.sum("n").alias("num_rows")) \
+        .orderBy("genre", "release_year")
+
+
 def approx_price_quartiles(p: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate price quartiles and median (rank error about 1/accuracy).
 
@@ -389,5 +404,9 @@ def price_year_correlation_job(spark, data_dir):
     return price_year_correlation(_purchases(spark, data_dir))
 
 
+def genre_price_trend_job(spark, data_dir):
+    return genre_price_trend(_purchases(spark, data_dir))
+
+
 def approx_price_quartiles_job(spark, data_dir):
     return approx_price_quartiles(_purchases(spark, data_dir))

@@ -144,3 +144,9 @@ PRICE_YEAR_CORRELATION_SQL = (
     " UNION ALL SELECT 'release_year', 'eur', CASE WHEN ok THEN c END FROM k"
     " UNION ALL SELECT 'eur', 'release_year', CASE WHEN ok THEN c END FROM k"
     " UNION ALL SELECT 'eur', 'eur', CASE WHEN ok THEN 1.0 END FROM k")
+
+GENRE_PRICE_TREND_SQL = (
+    "SELECT genre, release_year, avg(eur) AS avg_price, count(*) AS num_rows FROM ("
+    f"  SELECT year({_DAY}) AS release_year, eur,"
+    f"   unnest(list_distinct({DUCK_GENRE_LIST.format(g='genres')})) AS genre FROM purchases)"
+    " WHERE release_year IS NOT NULL GROUP BY genre, release_year ORDER BY genre, release_year")

@@ -29,6 +29,7 @@ CASES = [
     ("games_per_year", market.games_per_year_job, market_sql.GAMES_PER_YEAR_SQL, True),
     ("avg_price_by_year", market.avg_price_by_year_job, market_sql.AVG_PRICE_BY_YEAR_SQL, True),
     ("price_year_correlation", market.price_year_correlation_job, market_sql.PRICE_YEAR_CORRELATION_SQL, False),
+    ("genre_price_trend", market.genre_price_trend_job, market_sql.GENRE_PRICE_TREND_SQL, True),
 ]
 
 
