@@ -6,10 +6,17 @@ from pyspark.sql import functions as F
 
 from ludex.plans import users as U
 from ludex.sources.tables import read_table
+import pytest
+
 from tests import brute
+from tests.conftest import sf_dir
+
+FOLDERS = pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 
 
-def test_normalise_user_ratings_matches_python(spark, sf001):
+@FOLDERS
+def test_normalise_user_ratings_matches_python(spark, folder):
+    sf001 = sf_dir(folder)
     got = {(r.username, r.gameid): (r.rating, list(r.genres))
            for r in U.normalise_user_ratings(read_table(spark, sf001, "users")).collect()}
     want = {}
@@ -29,7 +36,9 @@ def test_rating_entry_edge_cases(spark):
     assert got == [(10, 2, [], 0), (11, 4, [], 1)]
 
 
-def test_user_library_matches_python(spark, sf001):
+@FOLDERS
+def test_user_library_matches_python(spark, folder):
+    sf001 = sf_dir(folder)
     got = sorted(tuple(r) for r in U.user_library(read_table(spark, sf001, "users"),
                                                    read_table(spark, sf001, "catalog")).collect())
     cat = brute.first_listing(brute.load(sf001, "catalog"))
@@ -43,7 +52,9 @@ def test_user_library_matches_python(spark, sf001):
     assert got == sorted(want)
 
 
-def test_upsert_ratings_batch_matches_python(spark, sf001):
+@FOLDERS
+def test_upsert_ratings_batch_matches_python(spark, folder):
+    sf001 = sf_dir(folder)
     users = read_table(spark, sf001, "users")
     table, bad = U.upsert_ratings(users, read_table(spark, sf001, "rating_events"),
                                   read_table(spark, sf001, "catalog"))
@@ -77,7 +88,9 @@ def test_upsert_ratings_batch_matches_python(spark, sf001):
     assert bad.where(F.col("reason").isNull()).count() == 0
 
 
-def test_append_library_matches_python(spark, sf001):
+@FOLDERS
+def test_append_library_matches_python(spark, folder):
+    sf001 = sf_dir(folder)
     got = sorted((r.username, r.pos, r.gameid) for r in
                  U.append_library(read_table(spark, sf001, "users"), read_table(spark, sf001, "library_adds")).collect())
     names = {u["username"] for u in brute.load(sf001, "users")}
@@ -96,7 +109,9 @@ def test_append_library_matches_python(spark, sf001):
     assert got == want
 
 
-def test_register_accounts_matches_python(spark, sf001):
+@FOLDERS
+def test_register_accounts_matches_python(spark, folder):
+    sf001 = sf_dir(folder)
     got = {r.request_id: (r.accepted, r.new_id) for r in
            U.register_accounts(read_table(spark, sf001, "signups"), read_table(spark, sf001, "users"),
                                read_table(spark, sf001, "developers")).collect()}
@@ -115,7 +130,9 @@ def test_register_accounts_matches_python(spark, sf001):
     assert got == want
 
 
-def test_apply_genre_picks_matches_python(spark, sf001):
+@FOLDERS
+def test_apply_genre_picks_matches_python(spark, folder):
+    sf001 = sf_dir(folder)
     got = {r.user_id: (r.genres, r.changed) for r in
            U.apply_genre_picks(read_table(spark, sf001, "users"), read_table(spark, sf001, "genre_picks")).collect()}
     users = brute.load(sf001, "users")
