@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ludex.functions.dates import day_ordinal, release_day
 from ludex.operators.scalars import attach, exact_quantiles
 from ludex.operators.sequence import dense_codes
-from ludex.sources.tables import PURCHASES
 
 PRICE_FEATURES = ("developers_code", "genres_code", "release_ordinal")
 MISSING_TEXT = "nan"
@@ -173,7 +172,3 @@ def apply_pca(df: DataFrame, cols, means, dirs, prefix: str = "pc") -> DataFrame
         expr = sum((F.col(c) - F.lit(float(m))) * F.lit(float(w)) for c, m, w in zip(cols, means, d))
         out = out.withColumn(f"{prefix}{i + 1}", expr)
     return out
-
-
-def purchase_columns() -> list[str]:
-    return PURCHASES.fieldNames()

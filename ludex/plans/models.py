@@ -22,7 +22,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, Logist
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -349,9 +349,10 @@ def silhouette(points: DataFrame, xs, label: str = "cluster", weight: str = "n")
 
 def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct 2-component points of (developers, genres, eur, release)
-    standardised over all used rows, with their row counts."""
-    p = read_table(spark, data_dir, "purchases").where(F.col("eur").isNotNull())
-    feats, _, _ = FE.encode_price_features(p)
+    standardised over all used rows, with their row counts.  Codes are
+    numbered over all purchase rows; rows without a price are then left out."""
+    feats, _, _ = FE.encode_price_features(read_table(spark, data_dir, "purchases"))
+    feats = feats.where(F.col("eur").isNotNull())
     cols = ["developers_code", "genres_code", "eur", "release_ordinal"]
     rows = feats.select(*[F.col(c).cast("double").alias(c) for c in cols]).checkpoint(eager=True)
     scaled = FE.apply_scaler(rows, FE.fit_scaler(rows, cols), cols)

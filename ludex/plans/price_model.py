@@ -30,6 +30,8 @@ from ludex.sources.tables import read_table
 FOREST_TREES = 25
 FOREST_DEPTH = 43
 SEED = 42
+# Developer text of price requests that name no studio.
+UNKNOWN_DEVELOPER = "unknown"
 SCALED = [f"scaled_{c}" for c in FE.PRICE_FEATURES]
 
 
@@ -144,7 +146,8 @@ def predict_price_batch(requests: DataFrame, model: PriceModel) -> DataFrame:
         .select("request_id", "developer", "release_date", "kind",
                 F.concat(F.lit("['"), F.col("name"), F.lit("']")).alias("genres"))
     cand = combo.unionByName(singles).join(model.gen, "genres", "inner")
-    devs = model.dev.where(F.col("developers") != FE.MISSING_TEXT)
+    # null and 'unknown' developers are never looked up: they get code 0
+    devs = model.dev.where(~F.col("developers").isin(FE.MISSING_TEXT, UNKNOWN_DEVELOPER))
     cand = cand.join(devs.withColumnRenamed("developers", "developer"), "developer", "left") \
         .withColumn("developers_code", F.coalesce("developers_code", F.lit(0))) \
         .withColumn("release_ordinal", day_ordinal(release_day("release_date")))

@@ -73,7 +73,3 @@ def mark_ready(spark: SparkSession, run_dir: str, marker: str = "_READY") -> Non
     """Write the empty marker that makes a multi-part run (a model) visible."""
     fs, p, jvm = _fs(spark, os.path.join(run_dir, marker))
     fs.create(p, False).close()
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
