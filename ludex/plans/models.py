@@ -430,8 +430,9 @@ def rf_depth_sweep(rows: DataFrame, depths=range(1, 50), trees: int = 25) -> Dat
         m = _forest_metrics(forest, test)
         return cap, (m.rmse, m.mae, m.r2, secs)
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        fitted = dict(pool.map(fit, caps))
+    # depths are fitted one after another so that each fit time is measured
+    # without other forests competing for the cluster
+    fitted = dict(fit(cap) for cap in caps)
     out = [(d, *fitted[min(d, MAX_TREE_DEPTH)]) for d in depths]
     res = spark.createDataFrame(out, "depth int, rmse double, mae double, r2 double, fit_seconds double")
     top = top_n(res, 3, [F.asc("rmse"), F.asc("depth")], rank_col=None).select("depth", F.lit(True).alias("top3"))
