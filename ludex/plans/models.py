@@ -1,12 +1,14 @@
 """Model families over the price features, with their sweeps.
 
 Built-in Spark ML learners are used where Spark has them (linear, ridge and
-lasso regression, logistic regression, naive Bayes, decision trees, random
-forests, linear SVM, K-means).  Where it has none, the work is still
-distributed: k-nearest neighbours and the Euclidean silhouette collapse rows
-to distinct feature points and score blocks of points against a broadcast of
-the (size-checked) training points; the neural network is trained by
-data-parallel passes whose per-partition updates are averaged.
+lasso regression, logistic regression, naive Bayes, decision trees, linear
+SVM, K-means), fitted on identical rows collapsed into weighted points.
+Forests are bootstrap-weighted Spark trees (``ludex.plans.forest``).  Where
+Spark has no learner, the work is still distributed: k-nearest neighbours
+and the Euclidean silhouette collapse rows to distinct feature points and
+score blocks of points against a broadcast of the (size-checked) training
+points; the neural network is trained by data-parallel passes whose
+per-partition updates are averaged.
 """
 
 from __future__ import annotations

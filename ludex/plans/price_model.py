@@ -2,7 +2,8 @@
 genre-text code and release day number.
 
 Training filters price outliers, encodes, splits, scales on the train rows
-and fits the forest with Spark ML.  The code tables, the scaler statistics
+and grows the forest's Spark trees on bootstrap-weighted distinct points
+(``ludex.plans.forest``).  The code tables, the scaler statistics
 and the forest are saved side by side in one model folder; scoring jobs
 load that folder once and score whole DataFrames.
 """
