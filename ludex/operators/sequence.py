@@ -27,8 +27,10 @@ def sequential_index(df: DataFrame, order: Sequence[Column | str], name: str = "
     unique; ties get consecutive numbers in an unspecified order)."""
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # without an explicit count, AQE may merge adjacent ranges of a small
+    # input; merged partitions stay in key order
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    tagged = (ranged.sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     part = F.shiftright(F.col("_mid"), 33)
