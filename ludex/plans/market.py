@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ludex.functions.dates import release_day, release_year
 from ludex.functions.genres import genre_combo, genre_list, raw_tokens
@@ -23,7 +24,11 @@ from ludex.functions.prices import compact_count
 from ludex.operators.ranking import rows_of_keys, top_n
 from ludex.sources.tables import read_table
 
-NUMERIC_COLUMNS = ("playerid", "gameid", "eur", "achievements_unlocked", "total_achievements")
+
+
+def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns of ``df``, in schema order."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +45,7 @@ def summary_statistics(p: DataFrame) -> DataFrame:
     the moments are taken on exact differences from it (a shift leaves the
     standard deviation unchanged and is added back to the mean).
     """
-    cols = NUMERIC_COLUMNS
+    cols = numeric_columns(p)
     pivots = p.agg(*[F.min(c).alias(f"{c}__min") for c in cols])
     shifted = p.select(*cols).crossJoin(F.broadcast(pivots))
     aggs = []
@@ -278,6 +283,13 @@ def avg_price_by_year(p: DataFrame) -> DataFrame:
     return y.groupBy("release_year").agg(F.avg("eur").alias("avg_price")).orderBy("release_year")
 
 
+def year_ticks(by_year: DataFrame, step: int = 3, col: str = "release_year") -> DataFrame:
+    """Axis ticks for a per-year chart: every ``step``-th year from the
+    first year to the last."""
+    span = by_year.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).where(F.col("lo").isNotNull())
+    return span.select(F.explode(F.sequence("lo", "hi", F.lit(step))).alias("tick"))
+
+
 def price_year_correlation(p: DataFrame) -> DataFrame:
     """Pearson correlation matrix of release year and price (2 x 2, long)."""
     u = p.select(release_year("release_date").cast("double").alias("y"), "eur") \

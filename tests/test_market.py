@@ -108,3 +108,14 @@ def test_approx_reports_within_bounds(spark, sf001):
     for r in market.approx_price_quartiles(p).collect():
         ranks = [i for i, v in enumerate(vals) if v == r["value"]]
         assert ranks and min(abs(i - r["q"] * m) for i in ranks) <= 0.001 * m + 1
+
+
+def test_numeric_columns_and_year_ticks(spark):
+    p = _rows(spark, [_row(1, "A", 1.0, date="2001-01-01"), _row(1, "B", 2.0, date="2008-01-01")])
+    assert market.numeric_columns(p) == list(market_sql_cols())
+    ticks = [r.tick for r in market.year_ticks(market.avg_price_by_year(p)).collect()]
+    assert ticks == [2001, 2004, 2007]
+
+
+def market_sql_cols():
+    return ("playerid", "gameid", "eur", "achievements_unlocked", "total_achievements")
