@@ -86,3 +86,11 @@ def test_charm_prices(spark):
     df = spark.createDataFrame([(4.85,), (4.80,), (4.60,), (4.10,), (0.0,), (None,)], "p double")
     got = [r[0] for r in df.select(charm_price(F.col("p"))).collect()]
     assert got == [4.99, 4.79, 4.79, 4.49, 0.49, 0.49]
+
+
+def test_round_price_matches_numpy(spark):
+    from ludex.functions.prices import round_price
+    vals = [2.675, 0.125, 1.005, 10.0, 3.14159]
+    df = spark.createDataFrame([(v,) for v in vals], "p double")
+    got = [r[0] for r in df.select(round_price(F.col("p"))).collect()]
+    assert got == [float(np.round(v, 2)) for v in vals]
