@@ -36,3 +36,21 @@ def test_report_plan(spark, sf001, name):
 def test_filter_reaches_scan(spark, sf001):
     plan = _plan(market.players_per_country_job(spark, sf001))
     assert "PushedFilters: [IsNotNull(country)]" in plan
+
+
+def test_user_state_and_content_plans_stay_on_the_jvm(spark, sf001):
+    from ludex.plans import recommend as R
+    from ludex.plans import users as U
+    from ludex.sources.tables import read_table
+    users, catalog = read_table(spark, sf001, "users"), read_table(spark, sf001, "catalog")
+    plans = {
+        "normalise_user_ratings": U.normalise_user_ratings(users),
+        "upsert_ratings": U.upsert_ratings(users, read_table(spark, sf001, "rating_events"), catalog)[0],
+        "append_library": U.append_library(users, read_table(spark, sf001, "library_adds")),
+        "games_by_genre": R.games_by_genre(catalog),
+        "preferred_genres": R.preferred_genres(users),
+    }
+    for name, df in plans.items():
+        plan = _plan(df)
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+        assert "CartesianProduct" not in plan, name
