@@ -78,3 +78,11 @@ def test_library_names_no_data_folder():
             if name.endswith(".py"):
                 with open(os.path.join(folder, name)) as fh:
                     assert "testdata" not in fh.read(), name
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_developer_catalog_coverage_matches_sql(spark, folder):
+    from tests.conftest import sf_dir
+    from tests.oracle import check
+    data = sf_dir(folder)
+    check(C.developer_catalog_coverage_job(spark, data), C.DEVELOPER_CATALOG_COVERAGE_SQL, data, ordered=True)
