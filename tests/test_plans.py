@@ -54,3 +54,23 @@ def test_user_state_and_content_plans_stay_on_the_jvm(spark, sf001):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
         assert "CartesianProduct" not in plan, name
+
+
+@pytest.mark.parametrize("report", [market.top_games_by_players, market.top_spenders, market.top_genre_diversity,
+                                    market.genre_combo_stats, market.games_per_year])
+def test_results_do_not_depend_on_partitioning(spark, sf001, report):
+    from ludex.sources.tables import read_table
+    p = read_table(spark, sf001, "purchases")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts, shuffle in ((1, "1"), (7, "3"), (13, "17")):
+            spark.conf.set("spark.sql.shuffle.partitions", shuffle)
+            results.append([tuple(r) for r in report(p.repartition(parts)).collect()])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    # sums of doubles may differ in the last bits with the summation order
+    from tests.oracle import rows_match
+    for other in results[1:]:
+        ok, msg = rows_match(results[0], other, ordered=True, tol=1e-9)
+        assert ok, msg
