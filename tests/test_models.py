@@ -152,3 +152,18 @@ def test_ward_merges_match_brute_force():
 def test_tree_rules_depth():
     text = "Tree\n  If (a)\n   Predict: 1\n  Else (a)\n   If (b)\n    If (c)\n     Predict: 0\n"
     assert MD.tree_rules(text, 2).splitlines() == ["  If (a)", "   Predict: 1", "  Else (a)", "   If (b)"]
+
+
+def test_bootstrap_weights_are_repeatable_and_row_equivalent(spark):
+    from ludex.plans.forest import bootstrap_points
+    rows = spark.range(0, 3000).select((F.col("id") % 40).cast("double").alias("a"),
+                                       (F.col("id") % 7).cast("double").alias("eur"))
+    one = bootstrap_points(rows, ["a"], "eur", 50, 3)
+    two = bootstrap_points(rows.repartition(9), ["a"], "eur", 50, 3)
+    cols = ["a", "eur", "w"] + [f"b{t}" for t in range(50)]
+    r1 = sorted(tuple(r) for r in one.select(*cols).collect())
+    assert r1 == sorted(tuple(r) for r in two.select(*cols).collect())
+    # Poisson(w) draws: mean over trees close to the row count w of the point
+    for r in r1:
+        draws = np.array(r[3:])
+        assert abs(draws.mean() - r[2]) < 5 * np.sqrt(r[2] / 50) + 1e-9
