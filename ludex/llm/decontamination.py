@@ -34,6 +34,8 @@ WINDOW = 10
 BLOCK_CHARS = 4_000_000
 #: Every so many text positions one is kept in the index.
 SAMPLING = 16
+#: Columns added to documents: their word count, items found, and spans to remove.
+WORDS, ITEMS, SPANS = "_benchmark_words", "_benchmark_items", "_benchmark_spans"
 
 
 class WaveletTree:
@@ -173,7 +175,7 @@ def _search(phrases: Phrases, schema: pa.Schema):
                 at + phrases.lengths[window], minlength=len(words.hash) + 1)
             covered = np.concatenate([[0], np.cumsum(change) > 0, [0]]).astype(np.int8)
             opens, closes = np.flatnonzero(np.diff(covered) == 1), np.flatnonzero(np.diff(covered) == -1)
-            items, spans = batch.column("items").to_pylist(), batch.column("spans").to_pylist()
+            items, spans = batch.column(ITEMS).to_pylist(), batch.column(SPANS).to_pylist()
             for row in np.unique(text):
                 hit = np.unique(window[text == row])
                 items[row] = items[row] + [phrases.names[i] for i in np.unique(np.concatenate(
@@ -186,9 +188,9 @@ def _search(phrases: Phrases, schema: pa.Schema):
                         "first_word": int(s - a), "end_word": int(e - a),
                         "start": int(words.start[s] - words.bounds[row]),
                         "end": int(words.end[e - 1] - words.bounds[row])}]
-            done = {"n_words": pa.array(np.diff(words.first), pa.int64()),
-                    "items": pa.array(items, schema.field("items").type),
-                    "spans": pa.array(spans, schema.field("spans").type)}
+            done = {WORDS: pa.array(np.diff(words.first), pa.int64()),
+                    ITEMS: pa.array(items, schema.field(ITEMS).type),
+                    SPANS: pa.array(spans, schema.field(SPANS).type)}
             yield pa.RecordBatch.from_arrays([done[n] if n in done else batch.column(n) for n in schema.names], schema.names)
 
     return run
@@ -209,11 +211,11 @@ def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> It
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                        block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """``docs`` with n_words, the ids of benchmark items found in each text and
+    """``docs`` with their number of words, the ids of benchmark items found in each text and
     the spans to remove, in words and in bytes of the text."""
-    out = (docs.withColumn("n_words", F.lit(0).cast("long"))
-           .withColumn("items", F.array().cast("array<string>"))
-           .withColumn("spans", F.array().cast("array<struct<first_word:long,end_word:long,start:long,end:long>>")))
+    out = (docs.withColumn(WORDS, F.lit(0).cast("long"))
+           .withColumn(ITEMS, F.array().cast("array<string>"))
+           .withColumn(SPANS, F.array().cast("array<struct<first_word:long,end_word:long,start:long,end:long>>")))
     schema = out.schema
     for block in benchmark_blocks(benchmark, block_chars):
         out = out.mapInArrow(_search(Phrases(block, window), to_arrow_schema(schema)), schema)
@@ -224,12 +226,12 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document how many words lie in benchmark passages, and of which items."""
     found = find_contamination(docs.select("doc_id", F.col("text").cast("string")), benchmark)
     # spans of different blocks may overlap: a word counts once
-    merged = F.aggregate(F.array_sort("spans"), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("to")),
+    merged = F.aggregate(F.array_sort(SPANS), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("to")),
                          lambda s, x: F.struct(
                              (s["n"] + F.greatest(F.lit(0), x["end_word"] - F.greatest(x["first_word"], s["to"]))).alias("n"),
                              F.greatest(s["to"], x["end_word"]).alias("to")))
-    items = F.array_sort(F.array_distinct("items"))
-    return (found.select("doc_id", "n_words", merged["n"].alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+    items = F.array_sort(F.array_distinct(ITEMS))
+    return (found.select("doc_id", F.col(WORDS).alias("n_words"), merged["n"].alias("n_hit"), F.size(items).cast("long").alias("n_items"),
                          F.sha2(F.array_join(items, ","), 256).alias("items_sha256"))
             .withColumn("contaminated", F.col("n_hit") > 0))
 
@@ -242,14 +244,14 @@ def contamination_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("text").to_pylist()
-        for row, spans in enumerate(batch.column("spans").to_pylist()):
+        for row, spans in enumerate(batch.column(SPANS).to_pylist()):
             if spans:
                 data, out, done = texts[row].encode(), [], 0
                 for span in sorted(spans, key=lambda s: s["start"]):
                     out.append(data[done:max(done, span["start"])])
                     done = max(done, span["end"])
                 texts[row] = b"".join([*out, data[done:]]).decode()
-        kept = [n for n in batch.schema.names if n not in ("n_words", "items", "spans")]
+        kept = [n for n in batch.schema.names if n not in (WORDS, ITEMS, SPANS)]
         yield pa.RecordBatch.from_arrays([pa.array(texts, batch.column(n).type) if n == "text" else batch.column(n)
                                           for n in kept], kept)
 

@@ -69,7 +69,7 @@ def signature_rules() -> dict[str, list[tuple[str, int, str]]]:
     later = (("-or-later", "( of the license)? (or|and) (any )?(later|newer)( version)?"), ("", ""))
     for (label, title, short, versions), (suffix, tail) in product(_GNU, later):
         for version in versions:
-            number = f"(version |v )?{version}( 0)?{tail}"
+            number = f"(version |v ?)?{version}( 0)?{tail}"
             name = f"{label}-{version.replace(' ', '.')}{suffix}"
             add("license", name, EXACT, f"(gnu )?{title} (as published by the free software foundation )?(either )?{number}")
             add("gpl" if "gpl" in label else "fdl", name, EXACT, f"(gnu )?{short} ?v?{number}")
@@ -89,7 +89,7 @@ def signature_rules() -> dict[str, list[tuple[str, int, str]]]:
         add(keyword, label, TITLE, title)
         for version in versions:
             name = f"{label}-{version.replace(' ', '.')}"
-            add(keyword, name, EXACT, f"{title} (version |v )?{version}")
+            add(keyword, name, EXACT, f"{title} (version |v ?)?{version}")
             add(short, name, EXACT, f"{short} ?v?(version )?{version}")
     for keyword, label, wording in _WORDINGS:
         add(keyword, label, TITLE, wording)

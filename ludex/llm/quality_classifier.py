@@ -95,7 +95,8 @@ class Views(NamedTuple):
 def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> Views | None:
     """Both classifiers from their views of the same documents; label -1 is unknown."""
     known = np.flatnonzero(labels >= 0)
-    held, learnt = known[::4], np.setdiff1d(known, known[::4])
+    held = np.concatenate([np.flatnonzero(labels == kind)[::4] for kind in (0, 1)])
+    learnt = np.setdiff1d(known, held)
     if min(len(np.unique(labels[held])), len(np.unique(labels[learnt]))) < 2:
         return None
     given = [np.full(len(labels), -1), np.full(len(labels), -1)]

@@ -228,7 +228,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
              .agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 1000).alias("quartiles"))
              .select(F.col("lang").alias("band_lang"), (middle - BAND_WIDTH * (middle - low)).alias("lower_bound"),
                      (middle + BAND_WIDTH * (high - middle)).alias("upper_bound")))
-    chance = CHANCE_WIDTH / F.sqrt("n_bytes")
+    chance = CHANCE_WIDTH / F.sqrt(F.greatest(F.lit(1), "n_bytes"))
     inside = F.col("log_perplexity").between(F.col("lower_bound") - chance, F.col("upper_bound") + chance)
     return (scored.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))

@@ -40,6 +40,8 @@ PATTERNS = (
 KINDS = [kind for kind, _, _ in PATTERNS] + ["tagged"]
 _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 REDACTED = "<secret>"
+#: Column that lists the findings.
+FOUND = "_secrets"
 
 #: Documents from which the random field learns, at most.
 SAMPLE_DOCS = 5000
@@ -243,17 +245,17 @@ def _scan(field: Field, schema: pa.Schema):
                         spans.append((start, end, len(PATTERNS), start))
                 found.append([{"kind": KINDS[k], "start": s, "end": e, "secret": v} for s, e, k, v in sorted(spans)])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(found, schema.field("secrets").type)], schema.names)
+                [*batch.columns, pa.array(found, schema.field(FOUND).type)], schema.names)
 
     weights = field.weights.astype(np.float32)
     return run
 
 
 def find_secrets(docs: DataFrame, field: Field | None = None) -> DataFrame:
-    """``docs`` with ``secrets``: kind, start and end of each finding in code
+    """``docs`` with ``_secrets``: kind, start and end of each finding in code
     points, and where the secret itself begins.  Trains on ``docs`` without a field."""
     typed = docs.withColumn("text", F.col("text").cast("string"))
-    schema = typed.withColumn("secrets", F.array().cast(
+    schema = typed.withColumn(FOUND, F.array().cast(
         "array<struct<kind:string,start:long,end:long,secret:long>>")).schema
     return typed.mapInArrow(_scan(field or train(docs), to_arrow_schema(schema)), schema)
 
@@ -261,16 +263,16 @@ def find_secrets(docs: DataFrame, field: Field | None = None) -> DataFrame:
 def secret_report(docs: DataFrame) -> DataFrame:
     """Findings of every row of ``docs`` (doc_id, text), counted and listed."""
     found = find_secrets(docs.select("doc_id", "text"))
-    base = F.filter("secrets", lambda s: s["kind"] != KINDS[-1])
+    base = F.filter(FOUND, lambda s: s["kind"] != KINDS[-1])
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    kinds = F.transform("secrets", lambda s: s["kind"])
+    kinds = F.transform(FOUND, lambda s: s["kind"])
     counts = [F.size(F.array_remove(kinds, kind)) for kind in KINDS]
     counts = [(F.size(kinds) - others).cast("long").alias(f"n_{kind}") for kind, others in zip(KINDS, counts)]
     return found.select("doc_id", *counts[:-1], F.sha2(listed(base), 256).alias("base_sha256"),
-                        listed("secrets").alias("spans"), counts[-1])
+                        listed(FOUND).alias("spans"), counts[-1])
 
 
 def secret_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,7 +285,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for row, secrets in enumerate(batch.column("secrets").to_pylist()):
+            for row, secrets in enumerate(batch.column(FOUND).to_pylist()):
                 out, done = [], 0
                 for s in sorted(secrets, key=lambda s: s["secret"]):
                     if s["end"] > done:
@@ -291,7 +293,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
                         done = s["end"]
                 if out:
                     texts[row] = "".join([*out, texts[row][done:]])
-            names = [n for n in batch.schema.names if n != "secrets"]
+            names = [n for n in batch.schema.names if n != FOUND]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts, batch.column(n).type) if n == "text" else batch.column(n) for n in names], names)
 

@@ -9,7 +9,7 @@ by another hash, which is a global shuffle.
 
 Defined cases: a null source is a source of its own; sources without a weight
 are left out; rows that repeat an id get equally many copies; empty input gives
-an empty mix.  Columns of the input stay as they are.
+an empty mix.  Columns of the input stay as they are, but for one named ``copy``.
 """
 
 from __future__ import annotations
@@ -74,14 +74,14 @@ def poisson_copies(rate: Column, *key: Column | str) -> Column:
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, total: int | None = None) -> DataFrame:
     """The mix: every copy as a row of ``docs`` with its number in ``copy``, in random order."""
     rates = replication_rates(docs, smoothed_weights(docs) if weights is None else weights, total)
-    rated = docs.join(rates.select(F.col("source").alias("rated_source"), F.col("rate").alias("copy_rate")),
-                      F.col("source").eqNullSafe(F.col("rated_source")))
-    copies = poisson_copies(F.col("copy_rate"), "doc_id")
+    rated = docs.join(rates.select(F.col("source").alias("_source"), F.col("rate").alias("_rate")),
+                      F.col("source").eqNullSafe(F.col("_source")))
+    copies = poisson_copies(F.col("_rate"), "doc_id")
     place = F.xxhash64(F.lit(SEED + 1), "doc_id", "copy")
-    return (rated.withColumn("copies", copies).where("copies > 0")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .withColumn("place", place).repartition("place").sortWithinPartitions("place")
-            .select(*docs.columns, "copy"))
+    return (rated.withColumn("_copies", copies).where("_copies > 0")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .withColumn("_place", place).repartition("_place").sortWithinPartitions("_place")
+            .select(*[c for c in docs.columns if c != "copy"], "copy"))
 
 
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
