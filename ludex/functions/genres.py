@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from ludex.functions.text import strip
 
 
+_ITEM = r"""(?:'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+")"""
+#: A whole list literal of quoted items.
+_LITERAL = rf"^\[\s*(?:{_ITEM}\s*(?:,\s*{_ITEM}\s*)*+,?)?\s*\]$"
+
+
 def _empty() -> Column:
     return F.array().cast("array<string>")
 
@@ -48,7 +53,7 @@ def genre_list(col: Column | str) -> Column:
     """
     c = _c(col)
     literal = F.from_json(c, "array<string>")
-    items = F.when(c.startswith("[") & c.endswith("]"), F.coalesce(literal, _empty())) \
+    items = F.when(c.startswith("[") & c.endswith("]"), F.coalesce(F.when(c.rlike(_LITERAL), literal), _empty())) \
         .otherwise(F.array(c))
     cleaned = F.transform(items, lambda x: F.lower(strip(x)))
     return F.coalesce(F.filter(cleaned, lambda x: x.isNotNull() & (x != "")), _empty())

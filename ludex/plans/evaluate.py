@@ -35,9 +35,9 @@ def assign_folds(df: DataFrame, seed: int, folds: int = FOLDS, stratify: str | N
     """fold 1..folds for every row; sizes differ by at most one (per class
     of ``stratify`` when given).  Rows are put in a seeded hash order and
     numbered without a single-task window."""
-    h = F.xxhash64(F.col("row_key.file"), F.col("row_key.row"), F.lit(seed))
+    h = F.xxhash64(F.col("row_key.high"), F.col("row_key.low"), F.lit(seed))
     keyed = df.withColumn("_h", h)
-    order = ([F.col(stratify)] if stratify else []) + [F.col("_h"), F.col("row_key.file"), F.col("row_key.row")]
+    order = ([F.col(stratify)] if stratify else []) + [F.col("_h"), F.col("row_key.high"), F.col("row_key.low")]
     numbered = sequential_index(keyed, order, name="_i", start=0)
     if stratify:
         first = numbered.groupBy(stratify).agg(F.min("_i").alias("_i0"))

@@ -21,9 +21,6 @@ from ludex.operators.sequence import dense_codes
 PRICE_FEATURES = ("developers_code", "genres_code", "release_ordinal")
 MISSING_TEXT = "nan"
 
-# Golden-ratio step of a Weyl sequence in 32-bit fixed point, split in 16-bit halves
-_WEYL_HI, _WEYL_LO = 0x9E37, 0x79B9
-_MASK32 = 0xFFFFFFFF
 
 
 # ---------------------------------------------------------------- filters
@@ -83,13 +80,8 @@ def encode_price_features(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFr
 # ---------------------------------------------------------------- split
 
 def uniform_of_row(seed: int, key: str = "row_key") -> Column:
-    """A number in [0, 1) per row: a golden-ratio Weyl sequence over the
-    row's position in its file, offset per file and seed.  Consecutive rows
-    get evenly spread values, so split shares are exact to a few rows."""
-    off = F.xxhash64(F.col(f"{key}.file"), F.lit(seed)).bitwiseAND(F.lit(_MASK32))
-    lo = F.col(f"{key}.row").bitwiseAND(F.lit(_MASK32))
-    mixed = (lo * F.lit(_WEYL_HI)).bitwiseAND(F.lit(0xFFFF)) * F.lit(65536) + lo * F.lit(_WEYL_LO) + off
-    return mixed.bitwiseAND(F.lit(_MASK32)).cast("double") / F.lit(float(1 << 32))
+    """A number in [0, 1) per row, from a seeded hash of the row's key."""
+    return F.shiftrightunsigned(F.xxhash64(f"{key}.high", f"{key}.low", F.lit(seed)), 11) / F.lit(float(1 << 53))
 
 
 def assign_split(df: DataFrame, seed: int = 42, shares=(0.70, 0.15, 0.15),
@@ -103,22 +95,18 @@ def assign_split(df: DataFrame, seed: int = 42, shares=(0.70, 0.15, 0.15),
 
 
 def sample_rows(df: DataFrame, n: int, seed: int, key: str = "row_key") -> DataFrame:
-    """Exactly min(n, rows) rows, chosen by a seeded hash of each row's
-    place in its file: the same rows for the same input and seed.
+    """Exactly min(n, rows) rows, those with the smallest seeded hash of their
+    values: the same rows for the same table and seed, however it is stored.
 
-    A first filter keeps about three times n rows (from the cheap row
-    count), so the final ordered limit merges few rows.
+    Rows far above the n-th smallest hash are left out before the ordered
+    limit; should too few stay, the limit takes them from all rows.
     """
-    h = F.xxhash64(F.col(f"{key}.file"), F.col(f"{key}.row"), F.lit(seed))
+    ranked = df.withColumn("_u", uniform_of_row(seed, key))
     total = df.count()
-    keep = min(1.0, 3.0 * n / max(total, 1))
-    ranked = df.withColumn("_h", h)
-    if keep < 1.0:
-        cut = int(keep * 2 ** 63)
-        pre = ranked.where(F.col("_h").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) < F.lit(cut))
-        if pre.count() >= min(n, total):
-            ranked = pre
-    return ranked.orderBy("_h", f"{key}.file", f"{key}.row").limit(n).drop("_h")
+    likely = ranked.where(F.col("_u") < 3.0 * n / max(total, 1))
+    if likely.count() >= min(n, total):
+        ranked = likely
+    return ranked.orderBy("_u", f"{key}.high", f"{key}.low").limit(n).drop("_u")
 
 
 # ---------------------------------------------------------------- scaling

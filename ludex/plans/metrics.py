@@ -42,8 +42,9 @@ def median_threshold_accuracy(pairs: DataFrame, label: str = "label", prediction
     """Share of pairs on the same side of the median prediction."""
     med = exact_quantiles(pairs, prediction, [0.5], ["median_prediction"])
     same = (F.col(label) > F.col("median_prediction")) == (F.col(prediction) > F.col("median_prediction"))
-    return attach(pairs, med).groupBy("median_prediction").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg(same.cast("double")).alias("accuracy")) \
+    return attach(pairs, med).agg(
+        F.count(F.lit(1)).alias("rows"), F.max("median_prediction").alias("median_prediction"),
+        F.avg(same.cast("double")).alias("accuracy")) \
         .select("rows", "median_prediction", "accuracy")
 
 

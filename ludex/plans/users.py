@@ -32,10 +32,10 @@ def _rating_value(entry: Column) -> Column:
     toward zero, or integer text; anything else is null."""
     v = F.try_variant_get(F.try_parse_json(entry), "$.rating", "variant")
     kind = F.schema_of_variant(v)
-    number = F.try_variant_get(v, "$", "double").cast("long")
+    number = F.try_variant_get(v, "$", "double").try_cast("long")
     text = F.try_variant_get(v, "$", "string")
     as_int = F.when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT", *_INTEGER_TYPES), number) \
-        .when(kind == "STRING", F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(text).cast("long")))
+        .when(kind == "STRING", F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(text).try_cast("long")))
     return F.when(as_int.between(-2147483648, 2147483647), as_int.cast("int"))
 
 
@@ -46,13 +46,18 @@ def stored_rating_entries(users: DataFrame) -> DataFrame:
     the JSON text), gameid, rating, genres.  A key repeated inside one
     object keeps its last entry at the position of its first appearance.
     """
-    m = F.from_json(F.col("ratings"), "map<string,string>")
+    # read as the only item of a list: text after the object, or a second object, makes it unreadable
+    listed = F.from_json(F.concat(F.lit("["), "ratings", F.lit("]")), "array<map<string,string>>",
+                         {"allowSingleQuotes": "false"})
+    m = F.when(F.size(listed) == 1, listed[0])
     ex = users.select("user_id", "username", F.posexplode(m).alias("p", "key", "entry"))
     ex = ex.withColumn("gameid", F.expr("try_cast(key AS BIGINT)")).where(F.col("gameid").isNotNull())
     per_key = ex.groupBy("user_id", "username", "gameid").agg(
         F.min("p").alias("pos"), F.max_by("entry", "p").alias("entry"))
-    genres = F.coalesce(F.try_variant_get(F.try_parse_json(F.col("entry")), "$.genres", "array<string>"),
-                        F.array().cast("array<string>"))
+    items = F.try_variant_get(F.try_parse_json(F.col("entry")), "$.genres", "array<variant>")
+    names = F.transform(F.filter(items, lambda g: F.schema_of_variant(g) == "STRING"),
+                        lambda g: F.try_variant_get(g, "$", "string"))
+    genres = F.coalesce(names, F.array().cast("array<string>"))
     out = per_key.select("user_id", "username", "pos", "gameid",
                          _rating_value(F.col("entry")).alias("rating"), genres.alias("genres"))
     return out.where(F.col("rating").isNotNull())

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -68,5 +69,6 @@ def output_dir(spark: SparkSession, data_dir: str) -> str:
     folder, keyed by the input location so different inputs never mix.
     """
     root = spark.conf.get(OUTPUT_CONF, None) or os.path.join(checkpoint_dir(spark), "ludex-output")
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir if re.match(r"[A-Za-z][\w+.-]*:", data_dir) else os.path.abspath(data_dir)
+    key = hashlib.sha1(place.encode()).hexdigest()[:12]
     return os.path.join(root, key)

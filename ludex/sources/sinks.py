@@ -43,6 +43,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
 def list_runs(spark: SparkSession, table_dir: str, marker: str = "_SUCCESS") -> list[str]:
     """Complete runs of a table, oldest first."""
     fs, p, jvm = _fs(spark, table_dir)

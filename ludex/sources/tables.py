@@ -148,18 +148,18 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str, with_row_key: bool = False) -> DataFrame:
     """Read one parquet table of the store, checked against its schema.
 
-    ``with_row_key`` adds ``row_key``: the file name and the row's position in
-    that file.  It identifies a row independently of how Spark splits the
-    files into partitions, which makes hash-based sampling and splitting
-    repeatable.
+    ``with_row_key`` adds ``row_key``: two hashes of the row's values.  They
+    don't depend on the files that hold the table or on their partitions, so
+    sampling and splitting by them is repeatable; equal rows have equal keys.
     """
     schema = SCHEMAS[name]
     df = spark.read.parquet(table_path(base_dir, name))
     defaults = USER_DEFAULTS if name == "users" else None
     cols = _conform_cols(df, schema, name, defaults)
     if with_row_key:
-        cols.append(F.struct(F.col("_metadata.file_name").alias("file"),
-                             F.col("_metadata.row_index").alias("row")).alias("row_key"))
+        values = schema.fieldNames()
+        cols.append(F.struct(F.xxhash64(F.lit(1), *values).alias("high"),
+                             F.xxhash64(F.lit(2), *values).alias("low")).alias("row_key"))
     return df.select(*cols)
 
 

@@ -52,7 +52,7 @@ def test_split_shares_and_repeatability(spark, sf001):
     b = FE.assign_split(p.repartition(5), 7)
     shares = {r.split: r["count"] / p.count() for r in a.groupBy("split").count().collect()}
     assert abs(shares["train"] - 0.70) < 0.01 and abs(shares["validation"] - 0.15) < 0.01
-    key = F.concat_ws(":", "row_key.file", "row_key.row")
+    key = F.concat_ws(":", "row_key.high", "row_key.low")
     ja = {r.k: r.split for r in a.select(key.alias("k"), "split").collect()}
     jb = {r.k: r.split for r in b.select(key.alias("k"), "split").collect()}
     assert ja == jb
