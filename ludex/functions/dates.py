@@ -33,3 +33,9 @@ def release_year(col: Column | str) -> Column:
 def day_ordinal(day: Column) -> Column:
     """Proleptic day number with 0001-01-01 = 1; null gives 0."""
     return F.coalesce(F.unix_date(day) + F.lit(ORDINAL_OF_EPOCH), F.lit(0)).cast("int")
+
+
+def utc_month(time: Column | str) -> Column:
+    """First day of the UTC month of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(time) / 86400).cast("int")
+    return F.trunc(F.date_from_unix_date(days), "month")

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from ludex.functions.prices import clamp_free
 from ludex.operators.ranking import top_n
+from ludex.operators.scalars import attach, exact_quantiles
 from ludex.plans import features as FE
 from ludex.plans.metrics import classification_metrics, regression_metrics
 from ludex.plans.forest import MAX_TREE_DEPTH, BaggedForest, bootstrap_points
@@ -107,12 +108,29 @@ def _per_split(pred: DataFrame, metric, splits, label: str, prediction: str = "p
 
 # ---------------------------------------------------------------- regression
 
-def linear_price_regression(rows: DataFrame) -> DataFrame:
+def _least_squares(rows: DataFrame):
     """Exact least squares (normal equations) on the train rows."""
-    model = LinearRegression(featuresCol="features", labelCol="eur", regParam=0.0, solver="normal",
-                             standardization=False, weightCol="w").fit(
+    return LinearRegression(featuresCol="features", labelCol="eur", regParam=0.0, solver="normal",
+                            standardization=False, weightCol="w").fit(
         weighted_points(rows.where("split = 'train'"), "eur"))
-    return _per_split(model.transform(rows), regression_metrics, SPLITS, "eur")
+
+
+def linear_price_regression(rows: DataFrame) -> DataFrame:
+    """Metrics of the least-squares model on every split."""
+    return _per_split(_least_squares(rows).transform(rows), regression_metrics, SPLITS, "eur")
+
+
+def linear_price_call(rows: DataFrame, predictions_path: str) -> DataFrame:
+    """Accuracy of the least-squares model as a cheap-or-expensive call on the
+    test rows: both price and prediction are cut at the median prediction.
+    Writes eur and prediction of every test row to ``predictions_path``."""
+    pred = replace_table(_least_squares(rows).transform(rows.where("split = 'test'")).select("eur", "prediction"),
+                         predictions_path)
+    called, expensive = (F.col(c) >= F.col("threshold") for c in ("prediction", "eur"))
+    return attach(pred, exact_quantiles(pred, "prediction", [0.5], ["threshold"])).agg(
+        F.count(F.lit(1)).alias("rows"), F.max("threshold").alias("threshold"),
+        F.count_if(called).alias("called_expensive"), F.count_if(expensive).alias("expensive"),
+        F.avg((called == expensive).cast("double")).alias("accuracy"))
 
 
 def _penalised(rows: DataFrame, alphas, l1: bool) -> DataFrame:
@@ -626,6 +644,11 @@ def linear_price_regression_job(spark, data_dir):
     return linear_price_regression(regression_rows(spark, data_dir, 3))
 
 
+def linear_price_call_job(spark, data_dir):
+    return linear_price_call(regression_rows(spark, data_dir, 3),
+                             os.path.join(output_dir(spark, data_dir), "linear_predictions"))
+
+
 def ridge_alpha_sweep_job(spark, data_dir):
     return ridge_alpha_sweep(regression_rows(spark, data_dir, 2))
 

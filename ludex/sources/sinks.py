@@ -22,8 +22,9 @@ RUN_PREFIX = "run="
 
 def new_run_path(table_dir: str) -> str:
     """A fresh folder for the next run of a table (sorts after older runs)."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{table_dir.rstrip('/')}/{RUN_PREFIX}{stamp}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+    seconds, rest = divmod(time.time_ns(), 10**9)
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds))
+    return f"{table_dir.rstrip('/')}/{RUN_PREFIX}{stamp}-{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -93,6 +93,14 @@ PRICE_REQUESTS = T.StructType([
     T.StructField("requested_at", T.TimestampType()),
 ])
 
+PURCHASE_TIMES = T.StructType([
+    T.StructField("sale_id", T.LongType()),
+    T.StructField("playerid", T.LongType()),
+    T.StructField("gameid", T.LongType()),
+    T.StructField("eur", T.DoubleType()),
+    T.StructField("purchased_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "purchases": PURCHASES,
     "catalog": CATALOG,
@@ -103,6 +111,7 @@ SCHEMAS = {
     "signups": SIGNUPS,
     "genre_picks": GENRE_PICKS,
     "price_requests": PRICE_REQUESTS,
+    "purchase_times": PURCHASE_TIMES,
 }
 
 # Columns the app adds to an older users table, with the value they start at.

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("purchases", "catalog", "users", "developers", "rating_events", "library_adds",
-          "signups", "genre_picks", "price_requests")
+          "signups", "genre_picks", "price_requests", "purchase_times")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -167,3 +167,13 @@ def test_bootstrap_weights_are_repeatable_and_row_equivalent(spark):
     for r in r1:
         draws = np.array(r[3:])
         assert abs(draws.mean() - r[2]) < 5 * np.sqrt(r[2] / 50) + 1e-9
+
+
+def test_linear_price_call_agrees_with_written_predictions(spark, sf0001, tmp_path):
+    got = MD.linear_price_call(MD.regression_rows(spark, sf0001, 3), str(tmp_path)).first()
+    pairs = spark.read.parquet(str(tmp_path)).toPandas()
+    threshold = pairs["prediction"].median()
+    called, expensive = pairs["prediction"] >= threshold, pairs["eur"] >= threshold
+    assert tuple(got) == (len(pairs), pytest.approx(threshold), called.sum(), expensive.sum(),
+                          pytest.approx((called == expensive).mean()))
+    assert 2 * got.called_expensive >= got.rows > 0
