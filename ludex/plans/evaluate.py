@@ -18,13 +18,16 @@ from ludex.operators.sequence import sequential_index
 from ludex.plans import features as FE
 from ludex.plans import models as MD
 from ludex.plans.metrics import classification_metrics, regression_metrics
-from ludex.plans.forest import BaggedForest, bootstrap_points
+from ludex.plans.forest import MAX_TREE_DEPTH, BaggedForest, bootstrap_points
 from ludex.plans.price_model import FOREST_DEPTH, FOREST_TREES, SEED, train_price_model
 from ludex.session import output_dir
 from ludex.sources.sinks import replace_table
 from ludex.sources.tables import read_table
 
 FOLDS = 5
+#: Trees of a forest in cross-validation.
+CV_TREES = 10
+CODES = ("developers_code", "genres_code")
 CLASSIFIERS = ("DecisionTree", "KNN", "LogisticRegression", "NaiveBayes", "SVM")
 REGRESSORS = ("LinearRegression", "Ridge", "Lasso", "RandomForest", "NeuralNetwork")
 
@@ -57,11 +60,16 @@ def cv_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     return both.drop("row_key").checkpoint(eager=True)
 
 
-def _fold_data(rows: DataFrame, fold_col: str, f: int):
+def cv_points(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The K-means points of every fold (x1, x2, fold) with their row counts."""
+    rows = MD.projected_prices(read_table(spark, data_dir, "purchases", with_row_key=True))
+    return assign_folds(rows, seed).groupBy("fold", "x1", "x2").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+
+
+def _fold_data(rows: DataFrame, fold_col: str, f: int, cols):
     train_cond = F.col(fold_col) != f
-    scaler = FE.fit_scaler(rows, FE.PRICE_FEATURES, train_cond)
-    scaled = FE.apply_scaler(rows, scaler, FE.PRICE_FEATURES)
-    xs = [f"scaled_{c}" for c in FE.PRICE_FEATURES]
+    scaled = FE.apply_scaler(rows, FE.fit_scaler(rows, cols, train_cond), cols)
+    xs = [f"scaled_{c}" for c in cols]
     data = VectorAssembler(inputCols=xs, outputCol="features").transform(scaled)
     data = data.withColumn("split", F.when(train_cond, "train").otherwise("test"))
     return data.select("split", "eur", "label", *xs, "features").checkpoint(eager=True), xs
@@ -76,7 +84,7 @@ def _r2(pred: DataFrame) -> float:
 
 
 def _classifier_fold(rows: DataFrame, f: int):
-    data, xs = _fold_data(rows, "fold_strat", f)
+    data, xs = _fold_data(rows, "fold_strat", f, CODES)
     train, test = data.where("split = 'train'"), data.where("split = 'test'")
     n = train.count()
     points = MD.weighted_points(train, "label", xs).checkpoint(eager=True)
@@ -86,17 +94,20 @@ def _classifier_fold(rows: DataFrame, f: int):
         "LogisticRegression": LogisticRegression(labelCol="label", regParam=1.0 / n, standardization=False,
                                                  maxIter=1000, tol=1e-10, weightCol="w"),
         "NaiveBayes": NaiveBayes(labelCol="label", modelType="gaussian", weightCol="w"),
-        "SVM": LinearSVC(labelCol="label", regParam=1.0 / n, maxIter=200, standardization=False, tol=1e-6,
-                         weightCol="w"),
     }
     out = [(name, f, "accuracy", _accuracy(est.fit(points).transform(test))) for name, est in fits.items()]
+    variance = float(np.mean(train.agg(*[F.var_pop(x) for x in xs]).first()))
+    gamma = 1.0 / (len(xs) * variance) if variance > 0 else 1.0
+    radial = MD.radial_features(points, xs, gamma).select("label", "w", "features").checkpoint(eager=True)
+    svm = LinearSVC(labelCol="label", regParam=1.0 / n, maxIter=200, tol=1e-6, weightCol="w").fit(radial)
+    out.append(("SVM", f, "accuracy", _accuracy(svm.transform(MD.radial_features(test, xs, gamma)))))
     preds = MD.knn_predictions(train, test, xs, ks=[5])
     out.append(("KNN", f, "accuracy", _accuracy(test.join(preds, xs))))
     return out
 
 
 def _regressor_fold(rows: DataFrame, f: int):
-    data, xs = _fold_data(rows, "fold_plain", f)
+    data, xs = _fold_data(rows, "fold_plain", f, FE.PRICE_FEATURES)
     train, test = data.where("split = 'train'"), data.where("split = 'test'")
     sy, n = train.agg(F.stddev_pop("eur"), F.count(F.lit(1))).first()
     points = MD.weighted_points(train, "eur", xs).checkpoint(eager=True)
@@ -105,27 +116,35 @@ def _regressor_fold(rows: DataFrame, f: int):
                                              weightCol="w"),
         "Ridge": LinearRegression(labelCol="eur", elasticNetParam=0.0, regParam=sy / n, solver="normal",
                                   standardization=False, weightCol="w"),
-        "Lasso": LinearRegression(labelCol="eur", elasticNetParam=1.0, regParam=1.0, standardization=False,
+        "Lasso": LinearRegression(labelCol="eur", elasticNetParam=1.0, regParam=0.1, standardization=False,
                                   maxIter=1000, tol=1e-12, weightCol="w"),
     }
     out = [(name, f, "r2", _r2(est.fit(points).transform(test))) for name, est in fits.items()]
-    bagged = bootstrap_points(train, xs, "eur", FOREST_TREES, SEED)
-    forest = BaggedForest.fit(bagged, "eur", FOREST_TREES, FOREST_DEPTH, SEED, parallelism=8)
+    bagged = bootstrap_points(train, xs, "eur", CV_TREES, SEED)
+    forest = BaggedForest.fit(bagged, "eur", CV_TREES, MAX_TREE_DEPTH, SEED, parallelism=8)
     out.append(("RandomForest", f, "r2", _r2(forest.predict(test, output="prediction"))))
-    km = KMeans(k=3, seed=SEED, featuresCol="features", predictionCol="cluster").fit(train)
-    pts = km.transform(test).groupBy(*xs, "cluster").agg(F.count(F.lit(1)).alias("n"))
-    out.append(("KMeans", f, "silhouette", MD.silhouette(pts, xs).first()[0]))
     return out
 
 
-def cross_validate_models(rows: DataFrame, mlp_epochs: int = 200) -> DataFrame:
+def _cluster_fold(points: DataFrame, f: int, k: int = 4, starts: int = 10):
+    """Silhouette of the best of ``starts`` K-means runs on one fold's own points."""
+    xs = ["x1", "x2"]
+    own = VectorAssembler(inputCols=xs, outputCol="features").transform(points.where(F.col("fold") == f)) \
+        .checkpoint(eager=True)
+    fits = [KMeans(k=k, seed=SEED + i, weightCol="n", predictionCol="cluster").fit(own) for i in range(starts)]
+    best = min(fits, key=lambda m: m.summary.trainingCost)
+    return [("KMeans", f, "silhouette", MD.silhouette(best.transform(own), xs).first()[0])]
+
+
+def cross_validate_models(rows: DataFrame, points: DataFrame, mlp_epochs: int = 200) -> DataFrame:
     """Per model family and fold, the held-out score; fold 0 is the mean.
 
     The folds are independent, so they are submitted to Spark side by side."""
     spark = rows.sparkSession
-    tasks = [(_classifier_fold, f) for f in range(1, FOLDS + 1)] + [(_regressor_fold, f) for f in range(1, FOLDS + 1)]
+    tasks = [(job, data, f) for job, data in ((_classifier_fold, rows), (_regressor_fold, rows), (_cluster_fold, points))
+             for f in range(1, FOLDS + 1)]
     with ThreadPoolExecutor(max_workers=FOLDS) as pool:
-        parts = list(pool.map(lambda t: t[0](rows, t[1]), tasks))
+        parts = list(pool.map(lambda t: t[0](*t[1:]), tasks))
     out = [row for part in parts for row in part]
     out += _cv_mlp(rows, mlp_epochs)
     res = spark.createDataFrame(out, "model string, fold int, kind string, score double")
@@ -157,7 +176,7 @@ def _cv_mlp(rows: DataFrame, epochs: int):
 
 
 def cross_validate_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cross_validate_models(cv_rows(spark, data_dir))
+    return cross_validate_models(cv_rows(spark, data_dir), cv_points(spark, data_dir))
 
 
 # ---------------------------------------------------------------- comparison

@@ -214,7 +214,7 @@ def expensive_tree_classifier(rows: DataFrame, rules_path: str | None = None) ->
     return _per_split(model.transform(rows), classification_metrics, ("validation", "test"), "label")
 
 
-def _rff(df: DataFrame, xs, gamma: float, dims: int, seed: int) -> DataFrame:
+def radial_features(df: DataFrame, xs, gamma: float, dims: int = 200, seed: int = SEED) -> DataFrame:
     """Random Fourier features approximating the radial kernel exp(-gamma |x - y|^2)."""
     rng = np.random.default_rng(seed)
     w = rng.normal(0.0, np.sqrt(2 * gamma), size=(dims, len(xs)))
@@ -241,7 +241,7 @@ def svm_kernel_comparison(rows: DataFrame, c: float = 1.0, rff_dims: int = 200)
     points = weighted_points(train, "label", xs).drop("features")
     maps = {
         "linear": lambda df: VectorAssembler(inputCols=xs, outputCol="features").transform(df),
-        "rbf": lambda df: _rff(df, xs, gamma, rff_dims, SEED),
+        "rbf": lambda df: radial_features(df, xs, gamma, rff_dims, SEED),
         "poly": lambda df: PolynomialExpansion(degree=3, inputCol="base", outputCol="features").transform(
             VectorAssembler(inputCols=xs, outputCol="base").transform(df)),
     }
@@ -367,19 +367,25 @@ def silhouette(points: DataFrame, xs, label: str = "cluster", weight: str = "n")
     return parts.agg((F.sum("s") / F.sum("w")).alias("silhouette"))
 
 
-def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct 2-component points of (developers, genres, eur, release)
-    standardised over all used rows, with their row counts.  Codes are
-    numbered over all purchase rows; rows without a price are then left out."""
-    feats, _, _ = FE.encode_price_features(read_table(spark, data_dir, "purchases"))
+def projected_prices(purchases: DataFrame) -> DataFrame:
+    """x1 and x2 of every row with a price: (developers, genres, eur, release)
+    standardised over these rows and projected onto two components.  Codes are
+    numbered over all purchase rows.  A ``row_key`` stays."""
+    feats, _, _ = FE.encode_price_features(purchases)
     feats = feats.where(F.col("eur").isNotNull())
     cols = ["developers_code", "genres_code", "eur", "release_ordinal"]
-    rows = feats.select(*[F.col(c).cast("double").alias(c) for c in cols]).checkpoint(eager=True)
+    keys = [c for c in purchases.columns if c == "row_key"]
+    rows = feats.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols]).checkpoint(eager=True)
     scaled = FE.apply_scaler(rows, FE.fit_scaler(rows, cols), cols)
     sc = [f"scaled_{c}" for c in cols]
     means, dirs, _ = FE.fit_pca(scaled, sc, 2)
-    proj = FE.apply_pca(scaled, sc, means, dirs, prefix="x")
-    return proj.groupBy("x1", "x2").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    return FE.apply_pca(scaled, sc, means, dirs, prefix="x").select(*keys, "x1", "x2")
+
+
+def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct projected points with their row counts."""
+    points = projected_prices(read_table(spark, data_dir, "purchases"))
+    return points.groupBy("x1", "x2").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
 
 
 def kmeans_k_sweep(points: DataFrame, ks=range(2, 11), starts: int = 10, labels_path: str | None = None) -> DataFrame:

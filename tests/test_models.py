@@ -177,3 +177,15 @@ def test_linear_price_call_agrees_with_written_predictions(spark, sf0001, tmp_pa
     assert tuple(got) == (len(pairs), pytest.approx(threshold), called.sum(), expensive.sum(),
                           pytest.approx((called == expensive).mean()))
     assert 2 * got.called_expensive >= got.rows > 0
+
+
+def test_cross_validation_scores_every_family_and_fold(spark, sf0001):
+    rows, points = EV.cv_rows(spark, sf0001), EV.cv_points(spark, sf0001)
+    sizes = [r["n"] for r in points.groupBy("fold").agg(F.sum("n").alias("n")).collect()]
+    assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
+    got = EV.cross_validate_models(rows, points, mlp_epochs=2).toPandas()
+    assert len(got) == 11 * 6 and not got.duplicated(["model", "fold"]).any()
+    for (model, kind), part in got.groupby(["model", "kind"]):
+        scores = part.set_index("fold")["score"]
+        assert scores[0] == pytest.approx(scores.drop(0).mean()), model
+        assert kind == "r2" or scores.between(-1 if kind == "silhouette" else 0, 1).all()
