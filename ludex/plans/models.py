@@ -5,10 +5,9 @@ lasso regression, logistic regression, naive Bayes, decision trees, linear
 SVM, K-means), fitted on identical rows collapsed into weighted points.
 Forests are bootstrap-weighted Spark trees (``ludex.plans.forest``).  Where
 Spark has no learner, the work is still distributed: k-nearest neighbours
-and the Euclidean silhouette collapse rows to distinct feature points and
-score blocks of points against a broadcast of the (size-checked) training
-points; the neural network is trained by data-parallel passes whose
-per-partition updates are averaged.
+and the Euclidean silhouette compare blocks of distinct feature points
+(``ludex.plans.points``); the neural network is trained by data-parallel
+passes whose per-partition updates are averaged.
 """
 
 from __future__ import annotations
@@ -34,14 +33,13 @@ from ludex.operators.scalars import attach, exact_quantiles
 from ludex.plans import features as FE
 from ludex.plans.metrics import classification_metrics, regression_metrics
 from ludex.plans.forest import MAX_TREE_DEPTH, BaggedForest, bootstrap_points
+from ludex.plans.points import knn_predictions, silhouette
 from ludex.plans.price_model import SEED
 from ludex.session import output_dir
 from ludex.sources.sinks import new_run_path, replace_table
 from ludex.sources.tables import read_table
 
 SPLITS = ("train", "validation", "test")
-# Distinct feature points broadcast to every task are capped at this count.
-MAX_BROADCAST_POINTS = 2_000_000
 # Independent model fits submitted to Spark at the same time.
 PARALLEL_FITS = 8
 
@@ -265,55 +263,6 @@ def svm_kernel_comparison(rows: DataFrame, c: float = 1.0, rff_dims: int = 200)
 
 # ---------------------------------------------------------------- knn
 
-def _points(df: DataFrame, xs) -> DataFrame:
-    """Distinct feature points with their row count and positive count."""
-    return df.groupBy(*xs).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos"))
-
-
-def knn_predictions(train: DataFrame, queries: DataFrame, xs, ks=range(1, 21)) -> DataFrame:
-    """For each distinct query point and k, the majority label of its k
-    nearest train rows (exact; rows at equal distance are taken in a fixed
-    order: nearer point first, then by point coordinates, positives first
-    inside a point; a tied vote goes to the nearest row's label)."""
-    tp = _points(train, xs)
-    n_points = tp.count()
-    if n_points > MAX_BROADCAST_POINTS:
-        raise ValueError(f"{n_points} distinct train points exceed the broadcast bound")
-    pts = tp.orderBy(*xs).toPandas()
-    spark = train.sparkSession
-    bv = spark.sparkContext.broadcast((pts[list(xs)].to_numpy(float), pts["n"].to_numpy(np.int64),
-                                       pts["pos"].to_numpy(np.int64)))
-    kmax = max(ks)
-    ks = list(ks)
-
-    def run(batches):
-        coords, counts, positives = bv.value
-        for pdf in batches:
-            q = pdf[list(xs)].to_numpy(float)
-            out = []
-            for i in range(len(q)):
-                d = np.sqrt(((coords - q[i]) ** 2).sum(axis=1))
-                order = np.argsort(d, kind="stable")
-                labels = []
-                for j in order:
-                    c, p = int(counts[j]), int(positives[j])
-                    take = min(c, kmax - len(labels))
-                    pos_take = min(p, take)
-                    labels += [1] * pos_take + [0] * (take - pos_take)
-                    if len(labels) >= kmax:
-                        break
-                lab = np.array(labels)
-                for k in ks:
-                    head = lab[:k]
-                    ones = head.sum()
-                    pred = 1 if ones * 2 > len(head) else 0 if ones * 2 < len(head) else int(head[0])
-                    out.append((*q[i], k, pred))
-            yield pd.DataFrame(out, columns=[*xs, "k", "prediction"]).astype({"k": "int32", "prediction": "int32"})
-
-    schema = ", ".join(f"{x} double" for x in xs) + ", k int, prediction int"
-    return queries.select(*xs).distinct().mapInPandas(run, schema)
-
-
 def knn_k_sweep(rows: DataFrame, ks=range(1, 21)) -> DataFrame:
     xs = _xs(rows)
     preds = knn_predictions(rows.where("split = 'train'"), rows.where("split <> 'train'"), xs, ks)
@@ -330,43 +279,6 @@ def knn_k_sweep(rows: DataFrame, ks=range(1, 21)) -> DataFrame:
 
 # ---------------------------------------------------------------- k-means
 
-def silhouette(points: DataFrame, xs, label: str = "cluster", weight: str = "n") -> DataFrame:
-    """Weighted Euclidean silhouette of labelled distinct points.
-
-    Every task scores a block of points against a broadcast of all distinct
-    points (size-checked); copies of a point count at distance 0.  Returns
-    one row: silhouette (mean over rows), inertia is not computed here."""
-    pdf = points.select(*xs, label, weight).toPandas()
-    if len(pdf) > MAX_BROADCAST_POINTS:
-        raise ValueError("too many distinct points to broadcast")
-    spark = points.sparkSession
-    bv = spark.sparkContext.broadcast((pdf[list(xs)].to_numpy(float), pdf[label].to_numpy(np.int64),
-                                       pdf[weight].to_numpy(float)))
-
-    def run(batches):
-        coords, labs, wts = bv.value
-        clusters = np.unique(labs)
-        sizes = {c: wts[labs == c].sum() for c in clusters}
-        for b in batches:
-            q = b[list(xs)].to_numpy(float)
-            ql = b[label].to_numpy(np.int64)
-            qw = b[weight].to_numpy(float)
-            s_sum = 0.0
-            for i in range(len(q)):
-                d = np.sqrt(((coords - q[i]) ** 2).sum(axis=1))
-                own = ql[i]
-                if sizes[own] <= 1 or len(clusters) < 2:
-                    continue
-                a = (d[labs == own] * wts[labs == own]).sum() / (sizes[own] - 1)
-                bmin = min((d[labs == c] * wts[labs == c]).sum() / sizes[c] for c in clusters if c != own)
-                den = max(a, bmin)
-                s_sum += qw[i] * ((bmin - a) / den if den > 0 else 0.0)
-            yield pd.DataFrame({"s": [s_sum], "w": [qw.sum()]})
-
-    parts = points.select(*xs, label, weight).mapInPandas(run, "s double, w double")
-    return parts.agg((F.sum("s") / F.sum("w")).alias("silhouette"))
-
-
 def projected_prices(purchases: DataFrame) -> DataFrame:
     """x1 and x2 of every row with a price: (developers, genres, eur, release)
     standardised over these rows and projected onto two components.  Codes are

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ludex.plans import evaluate as EV
 from ludex.plans import models as MD
+from ludex.plans.points import knn_predictions, silhouette
 
 
 def _arrays(df, cols):
@@ -141,6 +142,21 @@ def test_silhouette_matches_pairwise(spark):
     assert abs(got - np.mean(s)) < 1e-9
 
 
+def test_points_in_many_blocks_give_the_same_result(spark):
+    rng = np.random.default_rng(4)
+    rows = [(float(a), float(b), int(c)) for (a, b), c in zip(rng.normal(0, 1, (90, 2)).round(1), rng.integers(0, 2, 90))]
+    train = spark.createDataFrame(rows, "x1 double, x2 double, label int")
+    asked = train.select((F.col("x1") + 0.05).alias("x1"), "x2")
+    one, many = ({tuple(r) for r in knn_predictions(train, asked, ["x1", "x2"], [1, 4, 20], size).collect()}
+                 for size in (1000, 7))
+    assert one == many and len(one) == 3 * asked.distinct().count()
+    points = train.groupBy("x1", "x2").agg(F.count(F.lit(1)).alias("n")).withColumn("cluster", (F.col("x1") > 0).cast("int"))
+    one, many = (silhouette(points, ["x1", "x2"], block_points=size).first()[0] for size in (1000, 7))
+    assert abs(one - many) < 1e-12
+    assert silhouette(points.where("false"), ["x1", "x2"]).first()[0] is None
+    assert silhouette(points.withColumn("cluster", F.lit(0)), ["x1", "x2"]).first()[0] == 0
+
+
 def test_ward_merges_match_brute_force():
     pts = np.array([[0.0, 0.0], [0.0, 1.0], [5.0, 5.0], [5.0, 6.0], [20.0, 0.0]])
     merges = EV.ward_merges(pts, np.ones(len(pts)))
