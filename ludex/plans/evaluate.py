@@ -271,26 +271,24 @@ def ward_merges(centres: np.ndarray, sizes: np.ndarray):
 def ward_clusters(points: DataFrame, micro: int = 200, clusters: int = 4, labels_path: str | None = None) -> DataFrame:
     """Ward hierarchy of the weighted distinct feature points.
 
-    When there are more distinct points than ``micro``, Spark's K-means first
-    summarises them into ``micro`` weighted micro-clusters; the Ward merges
-    run over those centroids (a table of micro - 1 rows).  Every point gets
-    the label of its micro-cluster's branch at ``clusters`` clusters.
-    Returns the merge table."""
+    Spark's K-means first summarises the points into at most ``micro`` weighted
+    micro-clusters; the Ward merges run over those centroids (a table of fewer
+    than ``micro`` rows).  Every point gets the label of its micro-cluster's
+    branch at ``clusters`` clusters.  Returns the merge table, which is empty
+    without points."""
     xs = ["x1", "x2"]
-    n_points = points.count()
-    if n_points > micro:
-        data = VectorAssembler(inputCols=xs, outputCol="features").transform(points)
-        km = KMeans(k=micro, seed=SEED, weightCol="n", featuresCol="features", predictionCol="micro").fit(data)
-        assigned = km.transform(data).drop("features")
-    else:
-        assigned = sequential_index(points, [F.col("x1"), F.col("x2")], name="micro", start=0) \
-            .withColumn("micro", F.col("micro").cast("int"))
+    merge_schema = "step int, left long, right long, distance double, size long"
+    if points.isEmpty():
+        return points.sparkSession.createDataFrame([], merge_schema)
+    data = VectorAssembler(inputCols=xs, outputCol="features").transform(points)
+    km = KMeans(k=micro, seed=SEED, weightCol="n", featuresCol="features", predictionCol="micro").fit(data)
+    assigned = km.transform(data).drop("features")
     summary = assigned.groupBy("micro").agg(
         *[(F.sum(F.col(x) * F.col("n")) / F.sum("n")).alias(x) for x in xs], F.sum("n").alias("n")) \
         .orderBy("micro").toPandas()
     merges = ward_merges(summary[xs].to_numpy(float), summary["n"].to_numpy(float))
     spark = points.sparkSession
-    table = spark.createDataFrame(merges, "step int, left long, right long, distance double, size long")
+    table = spark.createDataFrame(merges, merge_schema)
     if labels_path:
         m = len(summary)
         parent = {i: i for i in range(m + len(merges))}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ludex.plans import evaluate as EV
 from ludex.plans import models as MD
 from ludex.plans.points import knn_predictions, silhouette
+from ludex.sources.sinks import read_latest
 
 
 def _arrays(df, cols):
@@ -165,6 +166,18 @@ def test_ward_merges_match_brute_force():
     assert abs(merges[0][3] - 1.0) < 1e-12
 
 
+@pytest.mark.parametrize("size", [15, 120])
+def test_ward_finds_separate_groups_at_any_number_of_points(spark, tmp_path, size):
+    rng = np.random.default_rng(5)
+    rows = [(float(20 * g + x), float(y), 1 + i % 3) for g in range(4) for i, (x, y) in enumerate(rng.normal(0, 1, (size, 2)))]
+    points = spark.createDataFrame(rows, "x1 double, x2 double, n long")
+    merges = EV.ward_clusters(points, labels_path=str(tmp_path)).orderBy("step").collect()
+    assert merges[-1]["size"] == sum(n for _, _, n in rows)
+    labels = read_latest(spark, str(tmp_path)).select(F.round(F.col("x1") / 20).alias("group"), "cluster").distinct().collect()
+    assert len(labels) == len({r["cluster"] for r in labels}) == 4
+    assert EV.ward_clusters(points.where("false")).count() == 0
+
+
 def test_tree_rules_depth():
     text = "Tree\n  If (a)\n   Predict: 1\n  Else (a)\n   If (b)\n    If (c)\n     Predict: 0\n"
     assert MD.tree_rules(text, 2).splitlines() == ["  If (a)", "   Predict: 1", "  Else (a)", "   If (b)"]
