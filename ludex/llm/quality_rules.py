@@ -4,9 +4,14 @@ A character 4-gram model with modified Kneser-Ney smoothing is counted over
 all documents.  Bytes fall into 64 symbols, so an n-gram packs into 24 bits:
 the model can't outgrow 16.8 million entries however large the corpus, and
 usually has some hundred thousand.  It is kept as arrays of sorted n-gram keys
-beside their log probabilities and read by binary search.  A document whose
-perplexity lies far outside what its language's documents show, on either
-side, is rejected.
+beside their log probabilities and read by binary search.
+
+A document is rejected if one of two measures lies far outside what its
+language's documents show, on either side.  One is its perplexity.  That alone
+misses junk that is odd in one place and all too regular in the next, such as
+words between bars.  So the other compares every symbol's surprise with what the
+model expects after the symbols before it; the mean of that excess scatters with
+the root of a text's length and is taken in that measure.
 
 Defined cases: null or empty text has no words and fails; a null language is a
 language of its own; a language whose documents all score alike rejects only
@@ -20,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.llm.tables import read_corpus, slices, stored, without
@@ -33,6 +38,8 @@ MAX_REPEATED_PERCENT = 50
 #: Width of the accepted band on either side of the median log perplexity, in
 #: distances from there to the quartile on that side.
 BAND_WIDTH = 6.0
+#: The same for the excess of surprise, which scatters less.
+EXCESS_WIDTH = 4.0
 #: Extra width for chance, in nats; it shrinks with the root of the text's length.
 CHANCE_WIDTH = 1.0
 _SYMBOLS = "#*$%&|<>"
@@ -92,6 +99,7 @@ class Level(NamedTuple):
     score: np.ndarray  #: natural log probability of the last symbol after the others
     contexts: np.ndarray  #: sorted keys of the symbols before the last
     backoff: np.ndarray  #: log weight left to the next lower level
+    expected: np.ndarray  #: mean surprise of the symbol after each context
 
 
 def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> list[Level]:
@@ -116,10 +124,33 @@ def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> list[Level]:
         left = np.bincount(at, cut) / total
         below = np.full(len(found), 1 / (1 << BITS)) if not levels else np.exp(
             look_up(levels, found & ((1 << BITS * len(levels)) - 1)))
-        levels.insert(0, Level(found, np.log((n - cut) / total[at] + left[at] * below), contexts, np.log(left)))
+        level = Level(found, np.log((n - cut) / total[at] + left[at] * below), contexts, np.log(left), np.zeros(0))
+        levels.insert(0, level._replace(expected=_entropy([level, *levels])))
     return levels
 
 
+def _entropy(levels: list[Level]) -> np.ndarray:
+    """Mean surprise of the next symbol after each context of the highest level."""
+    parts = [np.zeros(0)]
+    for start in range(0, len(levels[0].contexts), 4096):
+        keys = (levels[0].contexts[start:start + 4096, None] << BITS) + np.arange(1 << BITS)
+        score = look_up(levels, keys.ravel()).reshape(keys.shape)
+        chance = np.exp(score)
+        parts.append(-(chance * score).sum(axis=1) / chance.sum(axis=1))
+    return np.concatenate(parts)
+
+
+def expected_surprise(levels: list[Level], contexts: np.ndarray) -> np.ndarray:
+    """Mean surprise of the symbol after each context; unseen contexts are shortened."""
+    level = levels[0]
+    at = np.minimum(np.searchsorted(level.contexts, contexts), len(level.contexts) - 1)
+    mean = level.expected[at]
+    unseen = np.flatnonzero(level.contexts[at] != contexts)
+    if len(unseen):
+        mean[unseen] = expected_surprise(levels[1:], contexts[unseen] & ((1 << BITS * (len(levels) - 2)) - 1))
+    return mean
+
+
 def look_up(levels: list[Level], keys: np.ndarray) -> np.ndarray:
     """Log probability of each n-gram's last symbol; unseen n-grams fall back."""
     if not levels:
@@ -154,11 +185,17 @@ def _score(levels: list[Level]):
             n_words = np.diff(words.first)
             characters = _per_text(SPACED[data] & ((data & 0xC0) != 0x80), bounds)
             codes, where = np.unique(ngrams(data, bounds), return_inverse=True)
-            scores = _per_text(look_up(levels, codes.astype(np.int64))[where], bounds) if len(data) else np.zeros(rows)
+            surprise = excess = np.zeros(rows)
+            if len(data):
+                codes = codes.astype(np.int64)
+                each = -look_up(levels, codes)
+                surprise = _per_text(each[where], bounds)
+                excess = _per_text((each - expected_surprise(levels, codes >> BITS))[where], bounds)
+            length = np.maximum(1, np.diff(bounds))
             columns = {
                 "n_words": n_words, "word_chars": characters, "n_symbols": _per_text(symbol[data], bounds),
                 "n_dup_lines": _repeated_lines(words, rows), "n_repeat_words": _repeated_words(words, rows),
-                "n_bytes": np.diff(bounds), "log_perplexity": -scores / np.maximum(1, np.diff(bounds))}
+                "n_bytes": np.diff(bounds), "log_perplexity": surprise / length, "excess": excess / length}
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("lang"), *(pa.array(c) for c in columns.values())],
                 ["doc_id", "lang", *columns])
@@ -214,22 +251,33 @@ def quality_rules(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts of under 50 words and those in which over half
     of the words repeat; ``kept`` is false for these and for texts outside
-    their language's perplexity band.
+    their language's bands.
     """
     levels = fit_model(docs)
     scored = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
                     .mapInArrow(_score(levels), "doc_id long, lang string, n_words long, word_chars long, "
                                 "n_symbols long, n_dup_lines long, n_repeat_words long, n_bytes long, "
-                                "log_perplexity double"), "scores")
+                                "log_perplexity double, excess double"), "scores")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     scored = scored.withColumn("base_failed", failed)
-    low, middle, high = (F.col("quartiles")[i] for i in range(3))
-    bands = (scored.where("not base_failed").groupBy("lang")
-             .agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 1000).alias("quartiles"))
-             .select(F.col("lang").alias("band_lang"), (middle - BAND_WIDTH * (middle - low)).alias("lower_bound"),
-                     (middle + BAND_WIDTH * (high - middle)).alias("upper_bound")))
-    chance = CHANCE_WIDTH / F.sqrt(F.greatest(F.lit(1), "n_bytes"))
-    inside = F.col("log_perplexity").between(F.col("lower_bound") - chance, F.col("upper_bound") + chance)
+    passed = scored.where("not base_failed")
+    centers = passed.groupBy(F.col("lang").alias("center_lang")).agg(
+        F.percentile_approx("excess", 0.5, 1000).alias("center"))
+    root = F.sqrt(F.greatest(F.lit(1), "n_bytes"))
+    scaled = (F.col("excess") - F.col("center")) * root
+
+    def quartiles(of: Column | str, name: str) -> Column:
+        return F.percentile_approx(of, [0.25, 0.5, 0.75], 1000).alias(name)
+
+    def within(value: Column, name: str, width: float, chance: Column) -> Column:
+        low, middle, high = (F.col(name)[i] for i in range(3))
+        return value.between(middle - width * (middle - low) - chance, middle + width * (high - middle) + chance)
+
+    bands = (passed.join(centers, F.col("lang").eqNullSafe(F.col("center_lang")))
+             .groupBy(F.col("lang").alias("band_lang"), "center")
+             .agg(quartiles("log_perplexity", "perplexities"), quartiles(scaled, "excesses")))
+    inside = (within(F.col("log_perplexity"), "perplexities", BAND_WIDTH, CHANCE_WIDTH / root)
+              & within(scaled, "excesses", EXCESS_WIDTH, F.lit(CHANCE_WIDTH)))
     return (scored.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
