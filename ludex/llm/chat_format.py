@@ -4,8 +4,8 @@ For each participant of a conversation the dialogue is rendered with that
 speaker as the assistant and all others as named users.  ``train_spans`` marks
 the assistant's words in the rendered text, the only ones a model should learn.
 
-Conversations are rendered in parts of 64 turns, so a conversation of any
-length is spread over tasks.
+Long conversations are rendered in parts of 64 turns, spread over tasks, whose
+texts are then joined: every row holds a whole dialogue.
 
 Defined cases: system messages stay system messages and aren't a perspective; a
 null speaker is called unknown; null texts are empty messages; repeated rows
@@ -15,7 +15,7 @@ and text; a conversation without participants gives no row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludex.llm.tables import read_corpus, text_column
@@ -40,7 +40,7 @@ def _render(messages: Column) -> Column:
 
 
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
-    """One row per conversation, perspective and part of ``turns`` (conv_id, turn, role, text)."""
+    """One row per conversation and perspective of ``turns`` (conv_id, turn, role, text)."""
     # marks inside a message would end it early or forge a speaker
     clean = turns.select("conv_id", F.col("turn").cast("long").alias("turn"),
                          F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"[\s<|>]+", "_").alias("speaker"),
@@ -55,12 +55,22 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
         return F.struct(F.when(system, SYSTEM).when(own, "assistant").otherwise("user").alias("role"),
                         F.when(~own & ~system, t["speaker"]).alias("name"), t["text"].alias("text"), own.alias("learn"))
 
-    rendered = _render(F.col("messages"))
-    return (parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of_conversation")))
-            .select("conv_id", "perspective", "part", F.transform("turns", seen_by).alias("messages"))
-            .withColumn("rendered", rendered)
-            .select("conv_id", "perspective", "part", F.size("messages").alias("n_messages"),
-                    F.col("rendered.text").alias("text"), F.col("rendered.spans").alias("train_spans")))
+    rendered = (parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of_conversation")))
+                .select("conv_id", "perspective", "part", F.transform("turns", seen_by).alias("messages"))
+                .withColumn("rendered", _render(F.col("messages")))
+                .select("conv_id", "perspective", "part", F.size("messages").alias("n_messages"), "rendered.*"))
+    earlier = Window.partitionBy("conv_id", "perspective").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.char_length("text")).over(earlier), F.lit(0)).cast("int")
+
+    def moved(span: Column) -> Column:
+        return F.struct((span["start"] + F.col("before")).alias("start"), (span["end"] + F.col("before")).alias("end"))
+
+    return (rendered.withColumn("before", before).withColumn("spans", F.transform("spans", moved))
+            .groupBy("conv_id", "perspective")
+            .agg(F.sum("n_messages").cast("int").alias("n_messages"),
+                 F.array_sort(F.collect_list(F.struct("part", "text", "spans"))).alias("parts"))
+            .select("conv_id", "perspective", "n_messages", F.array_join("parts.text", "").alias("text"),
+                    F.flatten("parts.spans").alias("train_spans")))
 
 
 def rotate_perspectives_job(spark: SparkSession, data_dir: str) -> DataFrame:

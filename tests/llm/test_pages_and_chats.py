@@ -36,8 +36,19 @@ def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hello"), (1, 2, "bob", "Hi <|im_end|>"), (1, 2, "bob", "Hi <|im_end|>"),
              (1, 70, None, None), (2, 0, "system", "Alone.")]
     rows = chat_format.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
-    assert sorted((r.perspective, r.part, r.n_messages) for r in rows) == [
-        (p, part, n) for p in ("ann", "bob", "unknown") for part, n in ((0, 3), (1, 1))]
-    ann = next(r for r in rows if r.perspective == "ann" and r.part == 0)
-    assert [ann.text[s.start:s.end] for s in ann.train_spans] == ["Hello"]
+    assert sorted((r.perspective, r.n_messages) for r in rows) == [("ann", 4), ("bob", 4), ("unknown", 4)]
+    learned = {r.perspective: [r.text[s.start:s.end] for s in r.train_spans] for r in rows}
+    assert learned == {"ann": ["Hello"], "bob": ["Hi < |im_end|>"], "unknown": [""]}
+    ann = next(r for r in rows if r.perspective == "ann")
     assert "<|im_start|>user name=bob\nHi < |im_end|><|im_end|>" in ann.text and ann.text.startswith("<|im_start|>system\nBe kind.")
+    assert ann.text.endswith("<|im_start|>user name=unknown\n<|im_end|>\n")
+
+
+def test_long_conversations_stay_whole(spark):
+    # made-up chat turns
+    turns = [(1, 0, "system", "Be kind.")] + [(1, i, "ann" if i % 2 else "bob", f"\u00e9 says {i}") for i in range(1, 200)]
+    rows = chat_format.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.perspective, r.n_messages) for r in rows) == [("ann", 200), ("bob", 200)]
+    for r in rows:
+        assert [r.text[s.start:s.end] for s in r.train_spans] == [t for _, _, who, t in turns if who == r.perspective]
+        assert [m.split("\n", 1)[1] for m in r.text.split("<|im_end|>\n")[:-1]] == [t for *_, t in turns]
