@@ -113,14 +113,18 @@ def _block_pairs(sketches: np.ndarray, sizes: np.ndarray, known: np.ndarray, thr
     """Index pairs of one block that are worth confirming.
 
     ``known`` has the group that each document is known to be in.  Every
-    document outside the block's largest group is compared with all.  Pairs
-    estimated well above the threshold join groups at once, and of those only
-    as many are given as hold the groups together.  Uncertain pairs are given
-    if their ends stay in different groups: all, or for each document the
-    ``doubts_each`` most similar ones.  A pair that meets in several bands is
-    given where it meets first, as far as the block can tell.
+    document outside the block's largest group is compared with all.
+
+    With ``doubts_each``, pairs estimated well above the threshold join groups
+    at once, and of those only as many are given as hold the groups together;
+    of the uncertain pairs between groups, each document's ``doubts_each`` most
+    similar ones are given.  Without it no estimate joins groups, since it may
+    prove wrong: every pair between known groups that may reach the threshold
+    is given.  A pair that meets in several bands is given where it meets
+    first, as far as the block can tell.
     """
     spread = MARGIN * np.sqrt(threshold * (1 - threshold) / REGISTERS)
+    sure = np.inf if doubts_each is None else threshold + spread
     group = np.unique(known, return_inverse=True)[1]
     members = np.bincount(group)
     together = _bands_agree(sketches, sketches[0]).all(axis=0)
@@ -135,14 +139,14 @@ def _block_pairs(sketches: np.ndarray, sizes: np.ndarray, known: np.ndarray, thr
         fits = np.minimum(sizes, sizes[i]) >= threshold * np.maximum(sizes, sizes[i])
         near = np.flatnonzero(fits & (group != group[i]))
         alike = similarity((sketches[near] == sketches[i]).mean(axis=1))
-        for j in near[alike >= threshold + spread]:
+        for j in near[alike >= sure]:
             if group[j] != group[i]:
                 ties.append((i, j))
                 small, large = sorted((group[i], group[j]), key=members.__getitem__)
                 members[large] += members[small]
                 members[small] = 0
                 group[group == small] = large
-        unsure = np.flatnonzero((alike >= threshold - spread) & (alike < threshold + spread))
+        unsure = np.flatnonzero((alike >= threshold - spread) & (alike < sure))
         unsure = near[unsure[np.argsort(-alike[unsure], kind="stable")][:doubts_each]]
         unsure = unsure[together[_bands_agree(sketches[unsure], sketches[i]).argmax(axis=1)]]
         doubts.append(np.column_stack([np.full(len(unsure), i), unsure]))

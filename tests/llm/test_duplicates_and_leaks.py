@@ -38,6 +38,18 @@ def test_registers_estimate_similarity():
         assert abs(near_duplicates.similarity((a == b).mean()) - 0.5) < 0.13
 
 
+def test_last_pass_joins_nothing_by_estimate():
+    # the second looks alike enough to join both others, which may also link with each other
+    sketches = np.zeros((3, near_duplicates.REGISTERS), np.uint8)
+    sketches[1:, -70:] = 1
+    sketches[2, -140:-70] = 2
+    pairs = near_duplicates._block_pairs(sketches, np.full(3, 100), np.arange(3), 0.75, None)
+    assert {tuple(sorted(p)) for p in pairs.tolist()} == {(0, 1), (0, 2), (1, 2)}
+    # a link confirmed before needs no second look
+    pairs = near_duplicates._block_pairs(sketches, np.full(3, 100), np.array([0, 0, 2]), 0.75, None)
+    assert {tuple(sorted(p)) for p in pairs.tolist()} == {(0, 2), (1, 2)}
+
+
 def test_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (91, 90)], "a long, b long")
     assert {r.doc_id: r.component_id for r in connected_components(edges).collect()} == {
