@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, NaiveBayes
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from ludex.operators.ranking import top_n
 from ludex.operators.sequence import sequential_index
 from ludex.plans import features as FE
 from ludex.plans import models as MD
+from ludex.plans.clusters import fit_kmeans, label_points, ward_labels, ward_tree
 from ludex.plans.metrics import classification_metrics, regression_metrics
 from ludex.plans.forest import MAX_TREE_DEPTH, BaggedForest, bootstrap_points
 from ludex.plans.price_model import FOREST_DEPTH, FOREST_TREES, SEED, train_price_model
@@ -129,11 +129,9 @@ def _regressor_fold(rows: DataFrame, f: int):
 def _cluster_fold(points: DataFrame, f: int, k: int = 4, starts: int = 10):
     """Silhouette of the best of ``starts`` K-means runs on one fold's own points."""
     xs = ["x1", "x2"]
-    own = VectorAssembler(inputCols=xs, outputCol="features").transform(points.where(F.col("fold") == f)) \
-        .checkpoint(eager=True)
-    fits = [KMeans(k=k, seed=SEED + i, weightCol="n", predictionCol="cluster").fit(own) for i in range(starts)]
-    best = min(fits, key=lambda m: m.summary.trainingCost)
-    return [("KMeans", f, "silhouette", MD.silhouette(best.transform(own), xs).first()[0])]
+    own = points.where(F.col("fold") == f).select(*xs, "n").checkpoint(eager=True)
+    labelled = label_points(own, xs, fit_kmeans(own, xs, [k], starts, SEED))
+    return [("KMeans", f, "silhouette", MD.silhouette(labelled, xs, f"k{k}").first()[0])]
 
 
 def cross_validate_models(rows: DataFrame, points: DataFrame, mlp_epochs: int = 200) -> DataFrame:
@@ -240,71 +238,20 @@ def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ward
 
-def ward_merges(centres: np.ndarray, sizes: np.ndarray):
-    """Ward agglomeration of weighted centroids (Lance-Williams update).
-
-    Returns rows (step, left, right, distance, size): clusters 0..m-1 are the
-    inputs, cluster m+s is the one made at step s; distance is the Ward
-    distance sqrt(2 * increase of within-cluster squared error)."""
-    m = len(centres)
-    active = {i: (centres[i].astype(float), float(sizes[i])) for i in range(m)}
-    merges = []
-    nxt = m
-    while len(active) > 1:
-        ids = sorted(active)
-        best = None
-        for a_i, a in enumerate(ids):
-            ca, na = active[a]
-            for b in ids[a_i + 1:]:
-                cb, nb = active[b]
-                cost = na * nb / (na + nb) * float(((ca - cb) ** 2).sum())
-                if best is None or cost < best[0]:
-                    best = (cost, a, b)
-        cost, a, b = best
-        (ca, na), (cb, nb) = active.pop(a), active.pop(b)
-        active[nxt] = ((ca * na + cb * nb) / (na + nb), na + nb)
-        merges.append((len(merges) + 1, a, b, float(np.sqrt(2 * cost)), int(na + nb)))
-        nxt += 1
-    return merges
-
-
-def ward_clusters(points: DataFrame, micro: int = 200, clusters: int = 4, labels_path: str | None = None) -> DataFrame:
-    """Ward hierarchy of the weighted distinct feature points.
-
-    Spark's K-means first summarises the points into at most ``micro`` weighted
-    micro-clusters; the Ward merges run over those centroids (a table of fewer
-    than ``micro`` rows).  Every point gets the label of its micro-cluster's
-    branch at ``clusters`` clusters.  Returns the merge table, which is empty
-    without points."""
-    xs = ["x1", "x2"]
+def ward_clusters(points: DataFrame, clusters: int = 4, labels_path: str | None = None) -> DataFrame:
+    """Ward hierarchy of distinct feature points (x1, x2 and their number n).
+
+    Returns the merge table of the tree's top, as a dendrogram shows it; its
+    leaves are the branches that were merged before.  With ``labels_path``
+    every point's cluster is written when the tree is cut into ``clusters``.
+    The table is empty without points."""
     merge_schema = "step int, left long, right long, distance double, size long"
     if points.isEmpty():
         return points.sparkSession.createDataFrame([], merge_schema)
-    data = VectorAssembler(inputCols=xs, outputCol="features").transform(points)
-    km = KMeans(k=micro, seed=SEED, weightCol="n", featuresCol="features", predictionCol="micro").fit(data)
-    assigned = km.transform(data).drop("features")
-    summary = assigned.groupBy("micro").agg(
-        *[(F.sum(F.col(x) * F.col("n")) / F.sum("n")).alias(x) for x in xs], F.sum("n").alias("n")) \
-        .orderBy("micro").toPandas()
-    merges = ward_merges(summary[xs].to_numpy(float), summary["n"].to_numpy(float))
-    spark = points.sparkSession
-    table = spark.createDataFrame(merges, merge_schema)
+    tree = ward_tree(points, ["x1", "x2"])
     if labels_path:
-        m = len(summary)
-        parent = {i: i for i in range(m + len(merges))}
-        for step, a, b, _, _ in merges[: max(0, len(merges) - (clusters - 1))]:
-            parent[a] = parent[b] = m + step - 1
-
-        def root(i):
-            while parent[i] != i:
-                i = parent[i]
-            return i
-
-        roots = {int(mc): root(i) for i, mc in enumerate(summary["micro"])}
-        order = {r: k for k, r in enumerate(sorted(set(roots.values())))}
-        lab = spark.createDataFrame([(mc, order[r]) for mc, r in roots.items()], "micro int, cluster int")
-        replace_table(assigned.join(F.broadcast(lab), "micro"), labels_path)
-    return table
+        replace_table(ward_labels(tree, clusters), labels_path)
+    return points.sparkSession.createDataFrame(tree.merges, merge_schema)
 
 
 def ward_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,6 +145,7 @@ def fit_pca(df: DataFrame, cols, n: int, where: Column | None = None):
     for i in range(k):
         for j in range(i, k):
             cov[i, j] = cov[j, i] = row[f"c{i}_{j}"]
+    means, cov = np.nan_to_num(means), np.nan_to_num(cov)  # without rows
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(-vals, kind="stable")[:n]
     dirs = vecs[:, order].T

@@ -20,7 +20,6 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        NaiveBayes)
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +32,11 @@ from ludex.operators.scalars import attach, exact_quantiles
 from ludex.plans import features as FE
 from ludex.plans.metrics import classification_metrics, regression_metrics
 from ludex.plans.forest import MAX_TREE_DEPTH, BaggedForest, bootstrap_points
-from ludex.plans.points import knn_predictions, silhouette
+from ludex.plans.clusters import fit_kmeans, label_points, ward_labels, ward_tree
+from ludex.plans.points import knn_predictions, silhouette, silhouettes
 from ludex.plans.price_model import SEED
 from ludex.session import output_dir
-from ludex.sources.sinks import new_run_path, replace_table
+from ludex.sources.sinks import new_run_path, read_latest, replace_table
 from ludex.sources.tables import read_table
 
 SPLITS = ("train", "validation", "test")
@@ -279,19 +279,21 @@ def knn_k_sweep(rows: DataFrame, ks=range(1, 21)) -> DataFrame:
 
 # ---------------------------------------------------------------- k-means
 
-def projected_prices(purchases: DataFrame) -> DataFrame:
+def projected_prices(purchases: DataFrame, *keep: str) -> DataFrame:
     """x1 and x2 of every row with a price: (developers, genres, eur, release)
     standardised over these rows and projected onto two components.  Codes are
-    numbered over all purchase rows.  A ``row_key`` stays."""
+    numbered over all purchase rows.  A ``row_key`` and the columns ``keep`` stay."""
     feats, _, _ = FE.encode_price_features(purchases)
     feats = feats.where(F.col("eur").isNotNull())
     cols = ["developers_code", "genres_code", "eur", "release_ordinal"]
+    kept = [F.col(c).alias(f"kept_{c}") for c in keep]
     keys = [c for c in purchases.columns if c == "row_key"]
-    rows = feats.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols]).checkpoint(eager=True)
+    rows = feats.select(*keys, *kept, *[F.col(c).cast("double").alias(c) for c in cols]).checkpoint(eager=True)
     scaled = FE.apply_scaler(rows, FE.fit_scaler(rows, cols), cols)
     sc = [f"scaled_{c}" for c in cols]
     means, dirs, _ = FE.fit_pca(scaled, sc, 2)
-    return FE.apply_pca(scaled, sc, means, dirs, prefix="x").select(*keys, "x1", "x2")
+    return FE.apply_pca(scaled, sc, means, dirs, prefix="x").select(
+        *keys, *[F.col(f"kept_{c}").alias(c) for c in keep], "x1", "x2")
 
 
 def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,36 +305,37 @@ def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_k_sweep(points: DataFrame, ks=range(2, 11), starts: int = 10, labels_path: str | None = None) -> DataFrame:
     """Best of ``starts`` K-means runs per k (weighted by row counts), with
     inertia and Euclidean silhouette of the assigned labels."""
-    xs = ["x1", "x2"]
-    data = VectorAssembler(inputCols=xs, outputCol="features").transform(points)
-    results, labelled = [], {}
-    data = data.checkpoint(eager=True)
-
-    def fit(task):
-        k, start = task
-        m = KMeans(k=k, seed=SEED + start, weightCol="n", featuresCol="features", predictionCol="cluster",
-                   maxIter=100, tol=1e-8).fit(data)
-        return k, start, m.summary.trainingCost, m
-
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        fitted = list(pool.map(fit, [(k, s) for k in ks for s in range(starts)]))
-    for k in ks:
-        best = min(((cost, start, m) for kk, start, cost, m in fitted if kk == k), key=lambda x: (x[0], x[1]))
-        best = (best[0], best[2])
-        lab = best[1].transform(data).drop("features")
-        centres = best[1].clusterCenters()
-        cx = F.element_at(F.array(*[F.lit(float(c[0])) for c in centres]), F.col("cluster") + 1)
-        cy = F.element_at(F.array(*[F.lit(float(c[1])) for c in centres]), F.col("cluster") + 1)
-        inertia = lab.agg(F.sum(F.col("n") * ((F.col("x1") - cx) ** 2 + (F.col("x2") - cy) ** 2))).first()[0]
-        sil = silhouette(lab, xs).first()[0]
-        results.append((k, float(inertia), float(sil) if sil is not None else None))
-        labelled[k] = lab
-    spark = points.sparkSession
-    res = spark.createDataFrame(results, "k int, inertia double, silhouette double")
-    chosen_k = sorted(results, key=lambda r: (-(r[2] if r[2] is not None else -2), r[0]))[0][0]
+    xs, spark = ["x1", "x2"], points.sparkSession
+    fits = fit_kmeans(points, xs, ks, starts, SEED)
+    labelled = label_points(points, xs, fits).checkpoint(eager=True)
+
+    def error(k: int):
+        gaps = [F.pow(F.col(x) - F.element_at(F.array(*[F.lit(float(c)) for c in fits[k][:, i]]), F.col(f"k{k}") + 1), 2)
+                for i, x in enumerate(xs)]
+        return F.coalesce(F.sum(F.col("n") * (gaps[0] + gaps[1])), F.lit(0.0)).alias(f"k{k}")
+
+    inertia = labelled.agg(*[error(k) for k in ks]).first()
+    scores = {r.labelling: r.silhouette for r in silhouettes(labelled, xs, [f"k{k}" for k in ks]).collect()}
+    results = [(k, float(inertia[f"k{k}"]), scores[f"k{k}"]) for k in ks]
+    chosen_k = max(results, key=lambda r: (r[2] if r[2] is not None else -2, -r[0]))[0]
     if labels_path:
-        replace_table(labelled[chosen_k], labels_path)
-    return res.withColumn("chosen", F.col("k") == chosen_k).orderBy("k")
+        replace_table(labelled.select(*xs, "n", F.col(f"k{chosen_k}").alias("cluster")), labels_path)
+    return spark.createDataFrame([(*r, r[0] == chosen_k) for r in results],
+                                 "k int, inertia double, silhouette double, chosen boolean").orderBy("k")
+
+
+def game_segments(purchases: DataFrame, labels_dir: str) -> DataFrame:
+    """Every priced game (developers, genres, release day, price) in a K-means
+    and a Ward segment, with as many of both as the silhouette chooses."""
+    own, xs = ["developers", "genres", "release_ordinal", "eur"], ["x1", "x2"]
+    texts = [FE.text_or_missing(c).alias(c) for c in own[:2]]
+    games = (projected_prices(purchases, *own).select(*texts, *own[2:], *xs)
+             .groupBy(*own, *xs).agg(F.count(F.lit(1)).alias("rows")).checkpoint(eager=True))
+    points = games.groupBy(*xs).agg(F.sum("rows").alias("n")).checkpoint(eager=True)
+    chosen = kmeans_k_sweep(points, labels_path=labels_dir).where("chosen").first().k
+    segments = read_latest(purchases.sparkSession, labels_dir).select(*xs, F.col("cluster").alias("kmeans_cluster"))
+    wards = ward_labels(ward_tree(points, xs), chosen, "ward_cluster").select(*xs, "ward_cluster")
+    return games.join(segments, xs).join(wards, xs).select(*own, "rows", "kmeans_cluster", "ward_cluster")
 
 
 # ---------------------------------------------------------------- forests
@@ -609,6 +612,10 @@ def kmeans_k_sweep_job(spark, data_dir):
                           labels_path=os.path.join(output_dir(spark, data_dir), "kmeans_labels"))
 
 
+def game_segments_job(spark, data_dir):
+    return game_segments(read_table(spark, data_dir, "purchases"), os.path.join(output_dir(spark, data_dir), "segment_labels"))
+
+
 def rf_depth_sweep_job(spark, data_dir):
     return rf_depth_sweep(forest_rows(spark, data_dir))
 

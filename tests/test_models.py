@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ludex.plans import clusters
 from ludex.plans import evaluate as EV
 from ludex.plans import models as MD
 from ludex.plans.points import knn_predictions, silhouette
@@ -160,7 +161,7 @@ def test_points_in_many_blocks_give_the_same_result(spark):
 
 def test_ward_merges_match_brute_force():
     pts = np.array([[0.0, 0.0], [0.0, 1.0], [5.0, 5.0], [5.0, 6.0], [20.0, 0.0]])
-    merges = EV.ward_merges(pts, np.ones(len(pts)))
+    merges = clusters.ward_merges(pts, np.ones(len(pts)))
     assert [(a, b) for _, a, b, _, _ in merges[:2]] == [(0, 1), (2, 3)]
     assert merges[-1][4] == 5 and all(m[3] <= n[3] for m, n in zip(merges, merges[1:]))
     assert abs(merges[0][3] - 1.0) < 1e-12
