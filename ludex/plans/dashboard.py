@@ -39,7 +39,8 @@ def developer_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The needed columns are read once and kept (memory, spilling to disk)
     while the panels are computed, so every panel sees the same rows.  Each
-    panel table is replaced whole.  Returns (panel, rows written).
+    panel is published as dashboard_<panel>, replaced whole by the next run.
+    Returns (panel, rows written).
     """
     out = out_dir or os.path.join(output_dir(spark, data_dir), "dashboard")
     cols = ["playerid", "country", "title", "developers", "genres", "eur"]
@@ -48,7 +49,7 @@ def developer_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None
         snap.count()
         counts = []
         for name, df in dashboard_panels(snap).items():
-            written = replace_table(df, os.path.join(out, name))
+            written = replace_table(df, os.path.join(out, name), publish_as=f"dashboard_{name}")
             counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("panel"), "rows"))
     finally:
         snap.unpersist()

@@ -29,9 +29,10 @@ def curate_purchases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the schema (before any row is read), write quarantined rows
-    and the curated table, and return the curated table."""
+    and the curated table, and return the curated table.  Both are published,
+    as curated_purchases and purchases_quarantine."""
     out = out_dir or os.path.join(output_dir(spark, data_dir), "curated")
     raw = read_table(spark, data_dir, "purchases")
     good, bad = curate_purchases(raw)
-    replace_table(bad, os.path.join(out, "purchases_quarantine"))
-    return replace_table(good, os.path.join(out, "purchases"))
+    replace_table(bad, os.path.join(out, "purchases_quarantine"), publish_as="purchases_quarantine")
+    return replace_table(good, os.path.join(out, "purchases"), publish_as="curated_purchases")

@@ -7,6 +7,10 @@ doubled one, readers of an older run are never disturbed, and readers that
 want the current table take the newest complete run.  A run is complete
 once its ``_SUCCESS`` marker (written by Spark's committer) or, for model
 folders, its ``_READY`` marker exists.
+
+Published tables also have a name in Spark's catalog: a view of the newest run.
+``spark.table`` and SQL read it like any table.  A rerun turns the view over to
+the new run in one step, so readers see one whole run, the old or the new.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 RUN_PREFIX = "run="
+#: Setting that names the catalog database of published tables.
+DATABASE_CONF = "spark.ludex.database"
 
 
 def new_run_path(table_dir: str) -> str:
@@ -27,17 +33,38 @@ def new_run_path(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/{RUN_PREFIX}{stamp}-{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
-def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> DataFrame:
+def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
+                  publish_as: str | None = None) -> DataFrame:
     """Write ``df`` as a new run of the table and return it read back (later
-    actions read the written files, not the plan again)."""
+    actions read the written files, not the plan again).  With ``publish_as``
+    the table of that name becomes this run."""
     target = new_run_path(table_dir)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
+    if publish_as:
+        publish(df.sparkSession, publish_as, f"SELECT * FROM {parquet_path(target)}")
     return df.sparkSession.read.parquet(target)
 
 
+def published_name(spark: SparkSession, table: str) -> str:
+    """The full catalog name of a published table."""
+    return f"`{spark.conf.get(DATABASE_CONF, 'ludex')}`.`{table}`"
+
+
+def parquet_path(path: str) -> str:
+    """A folder of parquet files as a relation in SQL."""
+    return "parquet.`" + path.replace("`", "``") + "`"
+
+
+def publish(spark: SparkSession, table: str, query: str) -> None:
+    """Let the published table show what ``query`` gives."""
+    name = published_name(spark, table)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ludex.plans import catalog as C
 from ludex.plans import ingest
+from ludex.sources import sinks
 from ludex.sources.tables import SchemaMismatch, read_purchases_csv, read_table
 
 HEADER = ("playerid,country,gameid,title,developers,genres,eur,release_date,"
@@ -86,3 +87,9 @@ def test_developer_catalog_coverage_matches_sql(spark, folder):
     from tests.oracle import check
     data = sf_dir(folder)
     check(C.developer_catalog_coverage_job(spark, data), C.DEVELOPER_CATALOG_COVERAGE_SQL, data, ordered=True)
+
+
+def test_published_table_shows_the_newest_run_once(spark, tmp_path):
+    for rows in ([(1,), (2,)], [(3,), (4,), (5,)]):
+        sinks.replace_table(spark.createDataFrame(rows, "a int"), str(tmp_path / "t`x"), publish_as="numbers")
+        assert sorted(spark.table(sinks.published_name(spark, "numbers")).collect()) == rows

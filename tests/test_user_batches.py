@@ -1,5 +1,7 @@
 """Monthly user batches against a plain-Python run of the same rules."""
 
+import datetime as dt
+
 import pytest
 
 from ludex.plans import user_batches as B
@@ -55,12 +57,27 @@ def test_batches_match_python_and_repeat_without_change(spark, folder, tmp_path)
     assert rows(B.update_user_state_job(spark, data, str(tmp_path))) == got
 
 
-def test_a_later_run_goes_on_from_the_kept_state(spark, tmp_path):
+@pytest.mark.parametrize("again", [False, True])
+def test_runs_in_mid_month_lead_to_the_same_state(spark, tmp_path, again):
+    """The second run gets only the rest of the feeds, or all of them once more."""
     data = sf_dir("sf0.001")
     users, catalog = (read_table(spark, data, t) for t in ("users", "catalog"))
     feeds = {name: read_table(spark, data, name) for name in B.FEED_TIMES}
-    for months in ("< 6", ">= 6"):
-        part = {name: feeds[name].where(f"year({t}) * 12 + month({t}) - 2024 * 12 {months}")
-                for name, t in B.FEED_TIMES.items()}
-        state = B.update_user_state(users, catalog, part, str(tmp_path))
-    assert rows(state) == expected(data)
+    cut = "timestamp '2024-11-13 07:00:00'"
+    B.update_user_state(users, catalog, {name: feeds[name].where(f"{t} < {cut}") for name, t in B.FEED_TIMES.items()}, str(tmp_path))
+    rest = {name: feeds[name].where("true" if again else f"{t} >= {cut}") for name, t in B.FEED_TIMES.items()}
+    assert rows(B.update_user_state(users, catalog, rest, str(tmp_path))) == expected(data)
+
+
+def test_developers_are_the_same_however_the_feed_is_cut(spark, tmp_path):
+    data = sf_dir("sf0.01")
+    accounts = {d["username"]: (d["developer_id"], None) for d in brute.load(data, "developers")}
+    for s in sorted(brute.load(data, "signups"), key=lambda s: (s["requested_at"], s["request_id"])):
+        if s["role"] == "developer" and s["username"] not in accounts:
+            accounts[s["username"]] = (max(i for i, _ in accounts.values()) + 1, s["requested_at"])
+    developers, signups = (read_table(spark, data, t) for t in ("developers", "signups"))
+    for part in ("< timestamp '2024-05-11 03:00:00'", "is not null", "> timestamp '2024-08-02'"):
+        got = B.update_developer_state(developers, signups.where(f"requested_at {part}"), str(tmp_path))
+    utc = {r.username: (r.developer_id, r.at) for r in got.selectExpr("*", "unix_micros(registered_at) at").collect()}
+    assert utc == {name: (i, at and round(at.replace(tzinfo=at.tzinfo or dt.timezone.utc).timestamp() * 1e6))
+                   for name, (i, at) in accounts.items()}
