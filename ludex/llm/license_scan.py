@@ -2,10 +2,14 @@
 
 Texts are brought to lower-case words with single blanks between them.  A
 keyword of each license family decides whether its regular expressions run at
-all.  Each detection is an interval of the text; one that lies within another
-of higher rank (or within a longer one of the same rank) is dropped, so a
-mention of the "Lesser General Public License, version 2.1" isn't also one of
-the General Public License.
+all.  Each detection is an interval of words; one that lies within another of
+higher rank (or within a longer one of the same rank) is dropped, so a mention of
+the "Lesser General Public License, version 2.1" isn't also one of the General
+Public License.
+
+The expressions run over words that carry their number, so a match tells where
+it is, and detections are dropped in one sweep over them in order.  The work
+grows with the text, however many licenses it names.
 
 Defined cases: null counts as the empty text, which has no words, no labels and
 score 0; equal rows get equal results.
@@ -15,7 +19,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludex.llm.tables import read_corpus, text_column
@@ -25,6 +29,8 @@ PHRASES = (("gnu general public license", "gpl"), ("apache license", "apache"),
 
 #: Ranks of rules: identifiers and full titles with a version, then titles without, then loose mentions.
 EXACT, TITLE, MENTION = 3, 2, 1
+#: What follows each word where rules look for it.
+_NUMBER = ":[0-9]+"
 
 #: GNU licenses: label, title, short name and versions.
 _GNU = (("gpl", "general public license", "gpl", ("1", "2", "3")),
@@ -64,7 +70,8 @@ def signature_rules() -> dict[str, list[tuple[str, int, str]]]:
     rules: dict[str, list[tuple[str, int, str]]] = {}
 
     def add(keyword: str, label: str, rank: int, pattern: str) -> None:
-        rules.setdefault(keyword, []).append((label, rank, f" {pattern}(?= )"))
+        numbered = pattern.replace(" ?", f"({_NUMBER} )?").replace(" ", f"{_NUMBER} ").replace(f"{_NUMBER}{_NUMBER}", _NUMBER)
+        rules.setdefault(keyword, []).append((label, rank, f" {numbered}{_NUMBER}"))
 
     later = (("-or-later", "( of the license)? (or|and) (any )?(later|newer)( version)?"), ("", ""))
     for (label, title, short, versions), (suffix, tail) in product(_GNU, later):
@@ -106,33 +113,51 @@ def _blanks(text: Column) -> Column:
     return (F.char_length(text) - F.char_length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")
 
 
-def _detections(plain: Column) -> Column:
-    """label, rank, start and end of everything the rules find."""
-    def found_by(rule: Column) -> Column:
-        between = F.transform(F.split(plain, rule["pattern"], -1), F.char_length)
-        matched = F.transform(F.regexp_extract_all(plain, rule["pattern"], F.lit(0)), F.char_length)
+def _numbered(plain: Column) -> Column:
+    """Each word followed by a colon and its number, from 0."""
+    words = F.transform(F.split(F.trim(plain), " "), lambda w, i: F.concat(F.lit(" "), w, F.lit(":"), i.cast("string")))
+    return F.when(_any_keyword(plain), F.array_join(words, ""))
+
 
-        def placed(length: Column, i: Column) -> Column:
-            start = (F.aggregate(F.slice(between, 1, i + 1), F.lit(0), lambda a, b: a + b)
-                     + F.aggregate(F.slice(matched, F.lit(1), i), F.lit(0), lambda a, b: a + b))
-            return F.struct(rule["label"].alias("label"), rule["rank"].alias("rank"),
-                            start.alias("start"), (start + length).alias("end"))
+def _any_keyword(plain: Column) -> Column:
+    there = F.lit(False)
+    for keyword in signature_rules():
+        there = there | F.contains(plain, F.lit(keyword))
+    return there
 
-        return F.transform(matched, placed)
 
+def _detections(plain: Column, numbered: Column) -> Column:
+    """label, rank, first word and the word after the last one, of everything the rules find."""
     families = []
     for keyword, rules in signature_rules().items():
-        table = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(rank).alias("rank"), F.lit(pattern).alias("pattern"))
-                          for label, rank, pattern in rules])
-        families.append(F.when(F.contains(plain, F.lit(keyword)), table))
-    rules = F.flatten(F.array_compact(F.array(*families)))
-    return F.flatten(F.transform(F.filter(rules, lambda r: F.rlike(plain, r["pattern"])), found_by))
+        found = [F.struct(F.lit(label).alias("label"), F.lit(rank).alias("rank"),
+                          F.regexp_extract_all(numbered, F.lit(pattern), F.lit(0)).alias("matches"))
+                 for label, rank, pattern in rules]
+        families.append(F.when(F.contains(plain, F.lit(keyword)), F.array(*found)))
+
+    def placed(rule: Column) -> Column:
+        return F.transform(rule["matches"], lambda m: F.struct(
+            rule["label"].alias("label"), rule["rank"].alias("rank"),
+            F.regexp_extract(m, ":([0-9]+)", 1).cast("int").alias("start"),
+            (F.regexp_extract(m, ":([0-9]+)$", 1).cast("int") + 1).alias("end")))
+
+    return F.flatten(F.transform(F.flatten(F.array_compact(F.array(*families))), placed))
+
+
+def _outranked() -> Column:
+    """Whether a detection lies within another of its document that goes before it."""
+    order = Window.partitionBy("row").orderBy("found.start")
+    rank, end = F.col("found.rank"), F.col("found.end")
 
+    def farthest(which: Column, first: int, last: int) -> Column:
+        return F.max(F.when(which, end)).over(order.rangeBetween(first, last))
 
-def _outranked(one: Column, others: Column) -> Column:
-    """Whether ``one`` lies within another detection that goes before it."""
-    return F.exists(others, lambda o: (o["start"] <= one["start"]) & (o["end"] >= one["end"]) & (
-        (o["rank"] > one["rank"]) | ((o["rank"] == one["rank"]) & (o["end"] - o["start"] > one["end"] - one["start"]))))
+    within = F.lit(False)
+    for own in (EXACT, TITLE, MENTION):
+        higher, same, begun = rank > own, rank == own, Window.unboundedPreceding
+        covered = farthest(same, begun, -1) >= end, farthest(same, 0, 0) > end, farthest(higher, begun, 0) >= end
+        within = within | (same & F.coalesce(F.greatest(*[F.coalesce(c, F.lit(False)) for c in covered]), F.lit(False)))
+    return within
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -147,17 +172,21 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         lasts.append(F.when(there, F.col("n_words") - _blanks(F.substring_index(plain, f" {phrase} ", -1))
                             - len(phrase.split())))
         labels.append(F.when(there, F.lit(label)))
-    scanned = (docs.select("doc_id", plain_words(text_column()).alias("plain"))
-               .select("doc_id", n_words.alias("n_words"), "plain", _detections(plain).alias("all_found"))
-               .withColumn("found", F.filter("all_found", lambda one: ~_outranked(one, F.col("all_found")))))
+    scanned = (docs.select("doc_id", F.monotonically_increasing_id().alias("row"), plain_words(text_column()).alias("plain"))
+               .select("doc_id", "row", n_words.alias("n_words"), "plain", _numbered(plain).alias("numbered")))
     base = F.array_sort(F.array_compact(F.array(*labels)))
-    every = F.array_sort(F.array_distinct(F.concat(base, F.transform("found", lambda d: d["label"]))))
-    rank = F.coalesce(F.array_max(F.transform("found", lambda d: d["rank"])), F.lit(0))
-    return scanned.select(
-        "doc_id", "n_words", sum(counts[1:], counts[0]).cast("long").alias("n_base"),
-        F.least(*firsts).alias("first_word"), F.greatest(*lasts).alias("last_word"),
-        F.array_join(base, ",").alias("base_labels"), F.array_join(every, ",").alias("labels"),
-        (F.greatest(rank, F.when(F.size(base) > 0, TITLE).otherwise(0)) / EXACT).alias("score"), "found")
+    counted = scanned.select("doc_id", "row", "n_words", sum(counts[1:], counts[0]).cast("long").alias("n_base"),
+                             F.least(*firsts).alias("first_word"), F.greatest(*lasts).alias("last_word"), base.alias("base"),
+                             _detections(plain, F.col("numbered")).alias("all_found"))
+    own = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base"]
+    kept = (counted.select("row", *own, F.explode_outer("all_found").alias("found"))
+            .withColumn("found", F.when(~_outranked(), F.col("found"))).groupBy("row")
+            .agg(*[F.first(c).alias(c) for c in own], F.array_sort(F.collect_list("found")).alias("found")))
+    every = F.array_sort(F.array_distinct(F.concat("base", "found.label")))
+    rank = F.coalesce(F.array_max("found.rank"), F.lit(0))
+    return kept.select(
+        *own[:-1], F.array_join("base", ",").alias("base_labels"), F.array_join(every, ",").alias("labels"),
+        (F.greatest(rank, F.when(F.size("base") > 0, TITLE).otherwise(0)) / EXACT).alias("score"), "found")
 
 
 def scan_licenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
