@@ -17,6 +17,7 @@ kinds every document scores 0.5 and is kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -57,7 +58,7 @@ def metadata_view(batch: pa.RecordBatch) -> np.ndarray:
     start = 0
     for name, size in (("source", SOURCES), ("lang", LANGUAGES)):
         names, which = np.unique(batch.column(name).fill_null("").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
-        codes = np.array([int.from_bytes(x.encode()[-7:], "little") for x in names], np.uint64)
+        codes = np.array([int.from_bytes(blake2b(x.encode(), digest_size=8).digest(), "little") for x in names], np.uint64)
         view[rows, start + (mix(codes + np.uint64(1)) % np.uint64(size)).astype(int)[which]] = 1
         start += size
     length = np.maximum(0, batch.column("n_chars").fill_null(0).to_numpy())
