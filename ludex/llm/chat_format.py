@@ -7,8 +7,10 @@ the assistant's words in the rendered text, the only ones a model should learn.
 Long conversations are rendered in parts of 64 turns, spread over tasks, whose
 texts are then joined: every row holds a whole dialogue.
 
-Defined cases: system messages stay system messages and aren't a perspective; a
-null speaker is called unknown; null texts are empty messages; repeated rows
+Defined cases: system messages stay system messages and aren't a perspective;
+blanks and marks in a speaker's name are written as in addresses (%20), so that
+different speakers keep different names; a null speaker is called unknown, and
+one who has that name unknown%; "<|" inside a message becomes "< |"; null texts are empty messages; repeated rows
 count once; of several messages with one turn number the order is by speaker
 and text; a conversation without participants gives no row.
 """
@@ -25,6 +27,14 @@ SYSTEM = "system"
 _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 
+def speaker_name(role: Column) -> Column:
+    """A name without blanks or marks for each speaker, different for different ones."""
+    name = role
+    for sign in "% \t\n\v\f\r<|>":  # the escape sign first
+        name = F.replace(name, F.lit(sign), F.lit(f"%{ord(sign):02X}"))
+    return F.when(role.isNull(), "unknown").when(role == "unknown", "unknown%").otherwise(name)
+
+
 def _render(messages: Column) -> Column:
     """Text and spans of messages (role, name, text, learn)."""
     def add(done: Column, m: Column) -> Column:
@@ -43,7 +53,7 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     """One row per conversation and perspective of ``turns`` (conv_id, turn, role, text)."""
     # marks inside a message would end it early or forge a speaker
     clean = turns.select("conv_id", F.col("turn").cast("long").alias("turn"),
-                         F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"[\s<|>]+", "_").alias("speaker"),
+                         speaker_name(F.col("role").cast("string")).alias("speaker"),
                          F.replace(text_column(), F.lit("<|"), F.lit("< |")).alias("text"))
     parts = (clean.groupBy("conv_id", F.floor(F.coalesce("turn", F.lit(0)) / PART_TURNS).alias("part"))
              .agg(F.array_sort(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns")))

@@ -52,3 +52,13 @@ def test_long_conversations_stay_whole(spark):
     for r in rows:
         assert [r.text[s.start:s.end] for s in r.train_spans] == [t for _, _, who, t in turns if who == r.perspective]
         assert [m.split("\n", 1)[1] for m in r.text.split("<|im_end|>\n")[:-1]] == [t for *_, t in turns]
+
+
+def test_speakers_with_similar_names_stay_apart(spark):
+    # made-up chat turns
+    names = ["Ann Lee", "Ann_Lee", "Ann%20Lee", "Ann  Lee", None, "unknown", "unknown%"]
+    turns = [(1, i, name, f"turn {i}") for i, name in enumerate(names)]
+    rows = chat_format.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    learned = {r.perspective: [r.text[s.start:s.end] for s in r.train_spans] for r in rows}
+    assert len(rows) == 7 and sorted(learned.values()) == [[f"turn {i}"] for i in range(7)]
+    assert {"Ann%20Lee", "Ann_Lee", "unknown", "unknown%"} < set(learned)
