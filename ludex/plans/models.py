@@ -6,8 +6,8 @@ SVM, K-means), fitted on identical rows collapsed into weighted points.
 Forests are bootstrap-weighted Spark trees (``ludex.plans.forest``).  Where
 Spark has no learner, the work is still distributed: k-nearest neighbours
 and the Euclidean silhouette compare blocks of distinct feature points
-(``ludex.plans.points``); the neural network is trained by data-parallel
-passes whose per-partition updates are averaged.
+(``ludex.plans.points``); neural networks take their steps by gradients that
+Spark sums over all tasks.
 """
 
 from __future__ import annotations
@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludex.functions.prices import clamp_free
+from ludex.functions.prices import FREE_BELOW, clamp_free
 from ludex.operators.ranking import top_n
 from ludex.operators.scalars import attach, exact_quantiles
 from ludex.plans import features as FE
+from ludex.plans.leveled_forest import grow, score_depths
 from ludex.plans.metrics import classification_metrics, regression_metrics
 from ludex.plans.forest import MAX_TREE_DEPTH, BaggedForest, bootstrap_points
 from ludex.plans.clusters import fit_kmeans, label_points, ward_labels, ward_tree
@@ -356,26 +357,20 @@ def _forest_metrics(forest: BaggedForest, test: DataFrame):
 
 
 def rf_depth_sweep(rows: DataFrame, depths=range(1, 50), trees: int = 25) -> DataFrame:
-    """25-tree forests per maximum depth; depths beyond Spark's limit give
-    the rows of the deepest allowed forest.  All forests share one set of
-    bootstrap draws."""
-    train, test = rows.where("split = 'train'"), rows.where("split = 'test'").select("eur", "features")
-    points = bootstrap_points(train, list(FE.PRICE_FEATURES), "eur", trees, SEED)
-    spark = rows.sparkSession
-    caps = sorted({min(d, MAX_TREE_DEPTH) for d in depths})
+    """Forests of 25 trees for every maximum depth.
 
-    def fit(cap):
-        start = time.perf_counter()
-        forest = BaggedForest.fit(points, "eur", trees, cap, SEED, parallelism=trees)
-        secs = time.perf_counter() - start
-        m = _forest_metrics(forest, test)
-        return cap, (m.rmse, m.mae, m.r2, secs)
-
-    # depths are fitted one after another so that each fit time is measured
-    # without other forests competing for the cluster
-    fitted = dict(fit(cap) for cap in caps)
-    out = [(d, *fitted[min(d, MAX_TREE_DEPTH)]) for d in depths]
-    res = spark.createDataFrame(out, "depth int, rmse double, mae double, r2 double, fit_seconds double")
+    One forest is grown, level by level; its first d levels are the forest of
+    depth d, and ``fit_seconds`` is the time by which these were grown.  Depths
+    beyond its last level give that level's row."""
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    points = bootstrap_points(train, list(FE.PRICE_FEATURES), "eur", trees, SEED)
+    forest = grow(points, FE.PRICE_FEATURES, "eur", trees, min(max(depths), MAX_TREE_DEPTH))
+    scores = score_depths(forest, test, "eur", FREE_BELOW).set_index("depth")
+    out = []
+    for d in depths:
+        grown = min(d, forest.depth)
+        out.append((d, *map(float, scores.loc[grown, ["rmse", "mae", "r2"]]), forest.seconds[grown - 1]))
+    res = rows.sparkSession.createDataFrame(out, "depth int, rmse double, mae double, r2 double, fit_seconds double")
     top = top_n(res, 3, [F.asc("rmse"), F.asc("depth")], rank_col=None).select("depth", F.lit(True).alias("top3"))
     return res.join(top, "depth", "left").withColumn("top3", F.coalesce("top3", F.lit(False))).orderBy("depth")
 
@@ -444,83 +439,63 @@ def _forward(ws, bs, x):
     return acts
 
 
-def _local_epoch(vec, sizes, x, y, alpha, lr, batch, seed):
-    """One pass of mini-batch Adam over this partition's rows."""
-    ws, bs = _unflatten(vec.copy(), sizes)
-    params = ws + bs
-    m = [np.zeros_like(p) for p in params]
-    v = [np.zeros_like(p) for p in params]
-    rng = np.random.default_rng(seed)
-    idx = rng.permutation(len(x))
-    step = 0
-    for s in range(0, len(x), batch):
-        sel = idx[s:s + batch]
-        xb, yb = x[sel], y[sel]
-        acts = _forward(ws, bs, xb)
-        delta = (acts[-1][:, 0] - yb)[:, None] / len(sel)
-        gw, gb = [None] * len(ws), [None] * len(bs)
-        for layer in range(len(ws) - 1, -1, -1):
-            gw[layer] = acts[layer].T @ delta + alpha * ws[layer] / len(sel)
-            gb[layer] = delta.sum(axis=0)
-            if layer:
-                delta = (delta @ ws[layer].T) * (acts[layer] > 0)
-        step += 1
-        grads = gw + gb
-        for j, (p, g) in enumerate(zip(params, grads)):
-            m[j] = 0.9 * m[j] + 0.1 * g
-            v[j] = 0.999 * v[j] + 0.001 * g * g
-            p -= lr * (m[j] / (1 - 0.9 ** step)) / (np.sqrt(v[j] / (1 - 0.999 ** step)) + 1e-8)
-    return _flatten(ws, bs)
+def _gradient(vec: np.ndarray, sizes, x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Gradient of half the weighted squared error, summed over the points."""
+    ws, bs = _unflatten(vec, sizes)
+    acts = _forward(ws, bs, x)
+    delta = (weight * (acts[-1][:, 0] - y))[:, None]
+    grads = []
+    for layer in range(len(ws) - 1, -1, -1):
+        grads = [acts[layer].T @ delta, delta.sum(axis=0), *grads]
+        if layer:
+            delta = (delta @ ws[layer].T) * (acts[layer] > 0)
+    return _flatten(grads[::2], grads[1::2])
 
 
 def train_mlps(train: DataFrame, xs, label: str, specs, epochs: int = 200, alpha: float = 1e-4,
-               lr: float = 1e-3, batch: int = 200, seed: int = SEED, group: str | None = None) -> list:
-    """Fully connected ReLU regressors trained by data-parallel passes.
-
-    ``specs`` lists (hidden sizes, member value or None).  Each pass
-    broadcasts every network's weights once; each partition runs mini-batch
-    Adam over its rows for every network (only rows whose ``group`` equals
-    the network's member value, or all rows for None), and each network's new weights
-    are the row-weighted mean of the partitions' weights.  Several networks
-    (architectures, or cross-validation folds) thus share every data pass.
+               lr: float = 0.05, seed: int = SEED, group: str | None = None) -> list:
+    """Fully connected ReLU regressors, trained by passes over weighted distinct points.
+
+    ``specs`` lists (hidden sizes, member value or None).  In each pass every
+    task gives the gradient over its points for every network (only of rows
+    whose ``group`` equals the network's member value, or of all rows for None).
+    Spark adds these up, so the driver gets one sum for each weight, and takes
+    one step of Adam.  Networks thus share every pass, and come out the same
+    however the points are spread over tasks.
     """
-    spark = train.sparkSession
-    sizes = [[len(xs), *hidden, 1] for hidden, _ in specs]
+    xs, by = list(xs), [group] if group else []
+    data = train.groupBy(*xs, label, *by).agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
+    means = data.groupBy(*by).agg(F.sum("w").alias("n"), F.sum(F.col("w") * F.col(label)).alias("total")).toPandas()
+    sizes, members = [[len(xs), *hidden, 1] for hidden, _ in specs], [member for _, member in specs]
     rng = np.random.default_rng(seed)
-    vecs = []
-    for k, (hidden, member) in enumerate(specs):
-        ws, bs = _init_layers(sizes[k], rng)
-        src = train if member is None else train.where(F.col(group) == member)
-        bs[-1][:] = src.agg(F.avg(label)).first()[0] or 0.0
+    vecs, rows = [], []
+    for size, member in zip(sizes, members):
+        own = means if member is None else means[means[group] == member]
+        rows.append(max(1, int(own["n"].sum())))
+        ws, bs = _init_layers(size, rng)
+        bs[-1][:] = own["total"].sum() / rows[-1]
         vecs.append(_flatten(ws, bs))
-    cols = [*xs, label] + ([group] if group else [])
-    data = train.select(*cols).checkpoint(eager=True)
-    members = [member for _, member in specs]
-    for epoch in range(epochs):
-        bv = spark.sparkContext.broadcast(vecs)
-
-        def run(batches, bv=bv, epoch=epoch):
-            frames = [b for b in batches if len(b)]
-            if not frames:
-                return
-            pdf = pd.concat(frames)
-            x_all = pdf[list(xs)].to_numpy(float)
-            y_all = pdf[label].to_numpy(float)
-            g_all = pdf[group].to_numpy() if group else None
-            for k, vec in enumerate(bv.value):
-                keep = np.ones(len(x_all), bool) if members[k] is None else g_all == members[k]
-                if not keep.any():
-                    continue
-                new = _local_epoch(vec, sizes[k], x_all[keep], y_all[keep], alpha, lr, batch, seed + epoch)
-                yield pd.DataFrame({"k": [k], "n": [int(keep.sum())], "w": [new.tolist()]})
-
-        parts = data.mapInPandas(run, "k int, n long, w array<double>").collect()
-        for k in range(len(vecs)):
-            mine = [p for p in parts if p.k == k]
-            total = sum(p.n for p in mine)
-            if total:
-                vecs[k] = sum(np.asarray(p.w) * p.n for p in mine) / total
-        bv.unpersist()
+    decayed = [_flatten(ws, [np.zeros_like(b) for b in bs]) != 0 for ws, bs in map(_unflatten, vecs, sizes)]
+    moments = [(np.zeros_like(v), np.zeros_like(v)) for v in vecs]
+    for epoch in range(1, epochs + 1):
+        def gradients(batches, vecs=tuple(vecs)):
+            sums = [np.zeros_like(v) for v in vecs]
+            for batch in batches:
+                x, y, w = batch[xs].to_numpy(float), batch[label].to_numpy(float), batch["w"].to_numpy(float)
+                for k, vec in enumerate(vecs):
+                    keep = slice(None) if members[k] is None else batch[group].to_numpy() == members[k]
+                    sums[k] += _gradient(vec, sizes[k], x[keep], y[keep], w[keep])
+            for k, total in enumerate(sums):
+                yield pd.DataFrame({"k": k, "at": np.arange(len(total)), "slope": total})
+
+        slopes = data.mapInPandas(gradients, "k int, at int, slope double").groupBy("k", "at").agg(F.sum("slope").alias("slope")).toPandas()
+        rate = lr * (1 + np.cos(np.pi * epoch / (epochs + 1))) / 2
+        for k, own in slopes.sort_values("at").groupby("k"):
+            slope = (own["slope"].to_numpy() + alpha * vecs[k] * decayed[k]) / rows[k]
+            first, second = moments[k]
+            first += 0.1 * (slope - first)
+            second += 0.001 * (slope ** 2 - second)
+            vecs[k] = vecs[k] - rate * (first / (1 - 0.9 ** epoch)) / (np.sqrt(second / (1 - 0.999 ** epoch)) + 1e-8)
     return vecs
 
 

@@ -219,3 +219,22 @@ def test_cross_validation_scores_every_family_and_fold(spark, sf0001):
         scores = part.set_index("fold")["score"]
         assert scores[0] == pytest.approx(scores.drop(0).mean()), model
         assert kind == "r2" or scores.between(-1 if kind == "silhouette" else 0, 1).all()
+
+
+def test_network_is_the_same_on_any_number_of_partitions(reg3):
+    train = reg3.where("split = 'train'").select("x1", "x2", "x3", "eur")
+    one, many = (MD.train_mlp(train.repartition(n), ["x1", "x2", "x3"], "eur", (10,), epochs=15) for n in (1, 8))
+    assert np.allclose(one, many, rtol=1e-6, atol=1e-8)
+
+
+def test_network_gradient_is_the_slope_of_the_error():
+    rng = np.random.default_rng(2)
+    sizes, x, y, w = [3, 5, 4, 1], rng.normal(size=(30, 3)), rng.normal(size=30), rng.integers(1, 5, 30).astype(float)
+    vec = MD._flatten(*MD._init_layers(sizes, rng))
+    vec += 0.1 * rng.normal(size=len(vec))
+
+    def error(v):
+        return 0.5 * (w * (MD._forward(*MD._unflatten(v, sizes), x)[-1][:, 0] - y) ** 2).sum()
+
+    steps = np.eye(len(vec)) * 1e-6
+    assert np.allclose(MD._gradient(vec, sizes, x, y, w), [(error(vec + s) - error(vec - s)) / 2e-6 for s in steps], atol=1e-4)
