@@ -6,9 +6,8 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, NaiveBayes
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +17,8 @@ from ludex.plans import features as FE
 from ludex.plans import models as MD
 from ludex.plans.clusters import fit_kmeans, label_points, ward_labels, ward_tree
 from ludex.plans.metrics import classification_metrics, regression_metrics
-from ludex.plans.forest import MAX_TREE_DEPTH, BaggedForest, bootstrap_points
-from ludex.plans.price_model import FOREST_DEPTH, FOREST_TREES, SEED, train_price_model
+from ludex.plans.fold_models import forest_scores, linear_scores, naive_bayes_scores
+from ludex.plans.price_model import SEED, train_price_model
 from ludex.session import output_dir
 from ludex.sources.sinks import replace_table
 from ludex.sources.tables import read_table
@@ -93,7 +92,6 @@ def _classifier_fold(rows: DataFrame, f: int):
                                                seed=SEED, weightCol="w"),
         "LogisticRegression": LogisticRegression(labelCol="label", regParam=1.0 / n, standardization=False,
                                                  maxIter=1000, tol=1e-10, weightCol="w"),
-        "NaiveBayes": NaiveBayes(labelCol="label", modelType="gaussian", weightCol="w"),
     }
     out = [(name, f, "accuracy", _accuracy(est.fit(points).transform(test))) for name, est in fits.items()]
     variance = float(np.mean(train.agg(*[F.var_pop(x) for x in xs]).first()))
@@ -106,26 +104,6 @@ def _classifier_fold(rows: DataFrame, f: int):
     return out
 
 
-def _regressor_fold(rows: DataFrame, f: int):
-    data, xs = _fold_data(rows, "fold_plain", f, FE.PRICE_FEATURES)
-    train, test = data.where("split = 'train'"), data.where("split = 'test'")
-    sy, n = train.agg(F.stddev_pop("eur"), F.count(F.lit(1))).first()
-    points = MD.weighted_points(train, "eur", xs).checkpoint(eager=True)
-    fits = {
-        "LinearRegression": LinearRegression(labelCol="eur", regParam=0.0, solver="normal", standardization=False,
-                                             weightCol="w"),
-        "Ridge": LinearRegression(labelCol="eur", elasticNetParam=0.0, regParam=sy / n, solver="normal",
-                                  standardization=False, weightCol="w"),
-        "Lasso": LinearRegression(labelCol="eur", elasticNetParam=1.0, regParam=0.1, standardization=False,
-                                  maxIter=1000, tol=1e-12, weightCol="w"),
-    }
-    out = [(name, f, "r2", _r2(est.fit(points).transform(test))) for name, est in fits.items()]
-    bagged = bootstrap_points(train, xs, "eur", CV_TREES, SEED)
-    forest = BaggedForest.fit(bagged, "eur", CV_TREES, MAX_TREE_DEPTH, SEED, parallelism=8)
-    out.append(("RandomForest", f, "r2", _r2(forest.predict(test, output="prediction"))))
-    return out
-
-
 def _cluster_fold(points: DataFrame, f: int, k: int = 4, starts: int = 10):
     """Silhouette of the best of ``starts`` K-means runs on one fold's own points."""
     xs = ["x1", "x2"]
@@ -137,10 +115,12 @@ def _cluster_fold(points: DataFrame, f: int, k: int = 4, starts: int = 10):
 def cross_validate_models(rows: DataFrame, points: DataFrame, mlp_epochs: int = 200) -> DataFrame:
     """Per model family and fold, the held-out score; fold 0 is the mean.
 
-    The folds are independent, so they are submitted to Spark side by side."""
+    Independent fits are submitted to Spark side by side."""
     spark = rows.sparkSession
-    tasks = [(job, data, f) for job, data in ((_classifier_fold, rows), (_regressor_fold, rows), (_cluster_fold, points))
-             for f in range(1, FOLDS + 1)]
+    tasks = [(job, data, f) for job, data in ((_classifier_fold, rows), (_cluster_fold, points)) for f in range(1, FOLDS + 1)]
+    tasks += [(forest_scores, rows, FE.PRICE_FEATURES, "eur", "fold_plain", CV_TREES, SEED),
+              (linear_scores, rows, FE.PRICE_FEATURES, "eur", "fold_plain"),
+              (naive_bayes_scores, rows, CODES, "label", "fold_strat")]
     with ThreadPoolExecutor(max_workers=FOLDS) as pool:
         parts = list(pool.map(lambda t: t[0](*t[1:]), tasks))
     out = [row for part in parts for row in part]
