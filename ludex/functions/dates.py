@@ -39,3 +39,9 @@ def utc_month(time: Column | str) -> Column:
     """First day of the UTC month of a timestamp, whatever the session's time zone."""
     days = F.floor(F.unix_seconds(time) / 86400).cast("int")
     return F.trunc(F.date_from_unix_date(days), "month")
+
+
+def utc_week(time: Column | str) -> Column:
+    """Monday of the UTC week of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(time) / 86400).cast("int")
+    return F.trunc(F.date_from_unix_date(days), "week")
