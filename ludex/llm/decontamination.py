@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ludex.llm.tables import read_corpus, slices
+from ludex.llm.tables import keeps_columns, read_corpus, slices
 from ludex.llm.words import ALPHANUMERIC, words_of
 
 WINDOW = 10
@@ -256,6 +256,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           for n in kept], kept)
 
 
+@keeps_columns
 def remove_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with benchmark passages cut out of their texts; other texts stay as they are."""
     found = find_contamination(docs, benchmark)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ludex.llm.tables import read_corpus, slices, stored
+from ludex.llm.tables import keeps_columns, read_corpus, slices, stored
 from ludex.llm.words import ALPHANUMERIC, Words, text_bytes, words_of
 
 #: Kind, pattern and least length of the captured secret; the last group is the secret.
@@ -280,6 +280,7 @@ def secret_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_report(read_corpus(spark, data_dir, "documents"))
 
 
+@keeps_columns
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret replaced by a mark; other text stays as it is."""
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm.tables import read_corpus
+from ludex.llm.tables import keeps_columns, read_corpus
 
 #: A mean above this is drawn as a sum of draws with at most this mean.
 LARGEST_MEAN = 16
@@ -71,6 +71,7 @@ def poisson_copies(rate: Column, *key: Column | str) -> Column:
     return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), lambda n, part: n + draw(part))
 
 
+@keeps_columns
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, total: int | None = None) -> DataFrame:
     """The mix: every copy as a row of ``docs`` with its number in ``copy``, in random order."""
     rates = replication_rates(docs, smoothed_weights(docs) if weights is None else weights, total)

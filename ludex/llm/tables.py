@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 import pyarrow.compute
@@ -42,6 +43,17 @@ def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFra
     return docs.join(dropped.select(key), key, "left_anti").select(*docs.columns)
 
 
+def keeps_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Lets an operator on documents have inner columns whose names begin with an
+    underscore: such columns of the documents get other names meanwhile."""
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        others = {c: f"kept {c}" for c in docs.columns if c.startswith("_")}
+        return operator(docs.withColumnsRenamed(others), *args, **options).withColumnsRenamed({v: k for k, v in others.items()})
+
+    return run
+
+
 def text_column(name: str = "text"):
     """The column as text, with null read as the empty text."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
