@@ -57,6 +57,30 @@ def also_owned_games(purchases: DataFrame, catalog: DataFrame, limit: int = 10)
         "gameid", "rank", "related_gameid", "related_title", "shared_players", "similarity")
 
 
+def player_recommendations(purchases: DataFrame, related: DataFrame, catalog: DataFrame, limit: int = 10) -> DataFrame:
+    """For every player the ``limit`` games that the player's own games are most
+    often owned with, and the game behind each.
+
+    ``related`` has the rows of :func:`also_owned_games`, at most ten for a game,
+    so candidates grow in line with the purchases."""
+    owned = purchases.where("gameid is not null").select("playerid", "gameid").distinct()
+    pointed = related.select(F.col("gameid").alias("because_gameid"), F.col("related_gameid").alias("gameid"), "similarity")
+    found = (owned.withColumnRenamed("gameid", "because_gameid").join(pointed, "because_gameid")
+             .groupBy("playerid", "gameid")
+             .agg(F.round(F.sum("similarity"), 9).alias("score"),
+                  F.max_by("because_gameid", F.struct("similarity", -F.col("because_gameid"))).alias("because_gameid"))
+             .join(owned, ["playerid", "gameid"], "left_anti"))
+    order = Window.partitionBy("playerid").orderBy(F.desc("score"), "gameid")
+    best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
+    titles = first_listings(catalog.select("gameid", "title", "line_no")).select("gameid", "title")
+    return best.join(titles, "gameid", "left").select("playerid", "rank", "gameid", "title", "score", "because_gameid")
+
+
+def player_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    purchases, catalog = (read_table(spark, data_dir, name) for name in ("purchases", "catalog"))
+    return player_recommendations(purchases, also_owned_games(purchases, catalog).checkpoint(), catalog)
+
+
 def monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_sales(read_table(spark, data_dir, "purchase_times"))
 
@@ -98,3 +122,17 @@ ranked AS (
     FROM scored)
 SELECT gameid, rank, related_gameid, related_title, shared_players, similarity FROM ranked WHERE rank <= 10
 """
+
+PLAYER_RECOMMENDATIONS_SQL = f"""
+WITH related AS ({ALSO_OWNED_GAMES_SQL}),
+owned AS (SELECT DISTINCT playerid, gameid FROM purchases WHERE gameid IS NOT NULL),
+found AS (
+    SELECT playerid, related_gameid AS gameid, round(sum(similarity), 9) AS score,
+           arg_max(gameid, (similarity, -gameid)) AS because_gameid
+    FROM owned JOIN related USING (gameid) GROUP BY ALL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY playerid ORDER BY score DESC, gameid) AS rank
+    FROM found ANTI JOIN owned USING (playerid, gameid)),
+titles AS (SELECT gameid, arg_min_null(title, line_no) AS title FROM catalog GROUP BY gameid)
+SELECT playerid, rank, gameid, title, score, because_gameid FROM ranked LEFT JOIN titles USING (gameid) WHERE rank <= 10
+"""

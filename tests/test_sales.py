@@ -22,6 +22,11 @@ def test_also_owned_games_matches_sql(spark, folder):
     check(sales.also_owned_games_job(spark, sf_dir(folder)), sales.ALSO_OWNED_GAMES_SQL, sf_dir(folder))
 
 
+@FOLDERS
+def test_player_recommendations_match_sql(spark, folder):
+    check(sales.player_recommendations_job(spark, sf_dir(folder)), sales.PLAYER_RECOMMENDATIONS_SQL, sf_dir(folder))
+
+
 def test_monthly_sales_by_utc_month_in_any_session_zone(spark):
     def at(month, day, hour):
         return dt.datetime(2024, month, day, hour, tzinfo=dt.timezone.utc)
