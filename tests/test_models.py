@@ -1,12 +1,14 @@
 """Learners against NumPy statements of their objectives, on the smallest tables."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ludex.plans import clusters
 from ludex.plans import evaluate as EV
 from ludex.plans import models as MD
+from ludex.plans.boxes import Boxes
 from ludex.plans.points import knn_predictions, silhouette
 from ludex.sources.sinks import read_latest
 
@@ -159,6 +161,23 @@ def test_points_in_many_blocks_give_the_same_result(spark):
     assert silhouette(points.withColumn("cluster", F.lit(0)), ["x1", "x2"]).first()[0] == 0
 
 
+def test_silhouette_moves_no_more_than_a_few_copies_of_the_points(spark):
+    """Many boxes give what all pairs give, without a row for each pair of a point and a block."""
+    rng = np.random.default_rng(5)
+    x = np.r_[rng.normal(0, 1, (2000, 2)), rng.normal([5, 1], [3, 0.3], (2000, 2))]
+    n, label = rng.integers(1, 70, len(x)), rng.integers(0, 3, len(x)) * (x[:, 0] > 0)
+    gaps = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2))
+    totals, sizes = (np.stack([a[..., label == c] @ n[label == c] for c in range(3)], axis=-1) for a in (gaps, np.ones(len(x))))
+    own = label[:, None] == np.arange(3)
+    inside, outside = (totals / (sizes - 1))[own], np.where(own, np.inf, totals / sizes).min(axis=1)
+    points = spark.createDataFrame(pd.DataFrame({"x1": x[:, 0], "x2": x[:, 1], "n": n, "cluster": label}))
+    got = silhouette(points, ["x1", "x2"], block_points=50).first()[0]
+    assert abs(got - np.average((outside - inside) / np.maximum(inside, outside), weights=n)) < 1e-8
+    some = Boxes(x, x.min(axis=0), x.max(axis=0), 50)
+    compared = [len(some.met(box)[0]) for box in np.flatnonzero(some.left < 0)]
+    assert np.mean(compared) < len(compared) / 3
+
+
 def test_ward_merges_match_brute_force():
     pts = np.array([[0.0, 0.0], [0.0, 1.0], [5.0, 5.0], [5.0, 6.0], [20.0, 0.0]])
     merges = clusters.ward_merges(pts, np.ones(len(pts)))
