@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludex.functions.dates import day_ordinal, release_day
+from ludex.plans import features as FE
 from ludex.plans import price_model as PM
+from ludex.sources.tables import PURCHASES
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +51,24 @@ def test_catalog_check_flags_unknown_values(spark, sf0001, model):
     rows = PM.catalog_price_check(cat.withColumn("developers", F.lit("Nobody Studio")), model).collect()
     assert rows and not any(r.known for r in rows)
     assert all(r.predicted_price >= 0 for r in rows)
+
+
+def test_counted_points_stand_for_all_rows(spark):
+    """Training on counted points sees the rows, codes and scaling that single rows give."""
+    day = ["2020-01-01", "1 Jan, 2020", "2021-05-05", None]  # made up; the first two are one day
+    rows = [(i % 40, "X", i % 4, "t", "AB"[i % 2], "['Indie']", 5.0 + i % 3, day[i % 4], i % 2, 5) for i in range(400)]
+    purchases = read_table_of(spark, rows)
+    counted, dev, gen = PM.counted_points(purchases)
+    assert counted.count() <= 3 * 12
+    feats, _, _ = FE.encode_price_features(FE.price_iqr_filter(purchases))
+    plain = FE.assign_split(feats).select("split", "eur", *FE.PRICE_FEATURES)
+    single = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows")))).select(*plain.columns)
+    assert single.exceptAll(plain).isEmpty() and plain.exceptAll(single).isEmpty()
+    got, want = FE.fit_counted_scaler(counted, FE.PRICE_FEATURES, "rows").first(), FE.fit_scaler(plain, FE.PRICE_FEATURES).first()
+    assert got.asDict() == pytest.approx(want.asDict())
+
+
+def read_table_of(spark, rows):
+    """Purchases with these rows, each with the key that readers add."""
+    df = spark.createDataFrame(rows, PURCHASES)
+    return df.withColumn("row_key", F.struct(F.xxhash64(F.lit(1), *df.columns).alias("high"), F.xxhash64(F.lit(2), *df.columns).alias("low")))
