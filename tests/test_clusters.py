@@ -70,3 +70,21 @@ def test_every_game_has_both_segments(spark, sf0001, tmp_path):
     assert not got.duplicated(["developers", "genres", "release_ordinal", "eur"]).any()
     assert set(got.kmeans_cluster) == set(got.ward_cluster) == set(range(got.kmeans_cluster.nunique()))
     assert MD.game_segments(spark.createDataFrame([], PURCHASES), str(tmp_path / "none")).count() == 0
+
+
+def test_cells_merge_most_clusters_without_comparing_all(spark, monkeypatch):
+    """Most of scattered points merge in cells, and the tree is the exact one."""
+    sizes, compare = [0], C._nearest_clusters
+
+    def compared(clusters, xs, size, block_points):
+        sizes.append(size)
+        return compare(clusters, xs, size, block_points)
+
+    monkeypatch.setattr(C, "_nearest_clusters", compared)
+    rng = np.random.default_rng(4)
+    x, n = rng.normal(size=(900, 2)).round(4), rng.integers(1, 50, 900)
+    tree = C.ward_tree(table(spark, x, n), ["x1", "x2"], top=100, most_clusters=5, block_points=150)
+    assert max(sizes) < 450
+    exact = C.cut_tree(C.ward_merges(x, n), len(x), 5)
+    got = np.array(sorted(tuple(r) for r in C.ward_labels(tree, 5).select("x1", "x2", "n", "cluster").collect()))
+    assert squared_error(got[:, :2], got[:, 2], got[:, 3]) == pytest.approx(squared_error(x, n, exact), rel=1e-9)
