@@ -83,7 +83,7 @@ def test_cells_merge_most_clusters_without_comparing_all(spark, monkeypatch):
     monkeypatch.setattr(C, "_nearest_clusters", compared)
     rng = np.random.default_rng(4)
     x, n = rng.normal(size=(900, 2)).round(4), rng.integers(1, 50, 900)
-    tree = C.ward_tree(table(spark, x, n), ["x1", "x2"], top=100, most_clusters=5, block_points=150)
+    tree = C.ward_tree(table(spark, x, n), ["x1", "x2"], top=200, most_clusters=5, block_points=150)
     assert max(sizes) < 450
     exact = C.cut_tree(C.ward_merges(x, n), len(x), 5)
     got = np.array(sorted(tuple(r) for r in C.ward_labels(tree, 5).select("x1", "x2", "n", "cluster").collect()))
