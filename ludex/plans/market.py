@@ -183,18 +183,28 @@ def genre_combo_stats(p: DataFrame, min_rows: int = 10, n: int = 20) -> DataFram
         .select("rank", "genre_combo", "avg_price", "total_players", "num_rows")
 
 
+def _player_genres(p: DataFrame, tokens) -> DataFrame:
+    """One row per player with the distinct ``tokens`` of all their genres texts.
+
+    The rows of a player are brought together before anything is counted: most
+    players have a text only once, so counting first would hold nearly all rows
+    in memory and save nothing."""
+    texts = p.select("playerid", F.coalesce("genres", F.lit("")).alias("genres")).repartition("playerid") \
+        .groupBy("playerid").agg(F.collect_set("genres").alias("texts"))
+    return texts.select("playerid", F.array_distinct(F.flatten(F.transform("texts", lambda t: tokens(t)))).alias("found"))
+
+
 def top_genre_diversity(p: DataFrame, n: int = 20) -> DataFrame:
     """The n players with most distinct raw genre tokens, with their most
-    frequent token (ties to the smallest).  Rows are counted per
-    (player, genres text) before the explode."""
-    pre = p.groupBy("playerid", "genres").agg(F.count(F.lit(1)).alias("c"))
-    tok = pre.select("playerid", "c", F.explode(raw_tokens("genres")).alias("token"))
-    per = tok.groupBy("playerid", "token").agg(F.sum("c").alias("c"))
-    g = per.groupBy("playerid").agg(
-        F.count(F.lit(1)).alias("num_genres"),
-        F.min_by("token", F.struct((-F.col("c")).alias("nc"), F.col("token"))).alias("favorite_genre"))
-    return top_n(g, n, [F.desc("num_genres"), F.asc("playerid")], rank_col=None) \
-        .select("playerid", "num_genres", "favorite_genre")
+    frequent token (ties to the smallest), which only their rows are searched for."""
+    sizes = _player_genres(p, raw_tokens).select("playerid", F.size("found").cast("long").alias("num_genres"))
+    best = top_n(sizes, n, [F.desc("num_genres"), F.asc("playerid")], rank_col=None)
+    tok = rows_of_keys(p.select("playerid", "genres"), best, "playerid") \
+        .select("playerid", "num_genres", F.explode(raw_tokens("genres")).alias("token"))
+    per = tok.groupBy("playerid", "num_genres", "token").agg(F.count(F.lit(1)).alias("c"))
+    return per.groupBy("playerid", "num_genres").agg(
+        F.min_by("token", F.struct((-F.col("c")).alias("nc"), F.col("token"))).alias("favorite_genre")) \
+        .orderBy(F.desc("num_genres"), F.asc("playerid")).select("playerid", "num_genres", "favorite_genre")
 
 
 # ---------------------------------------------------------------- players

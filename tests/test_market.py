@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ludex.functions.genres import raw_tokens
 from ludex.plans import market, market_sql
 from ludex.sources.tables import PURCHASES
 from tests.conftest import sf_dir
@@ -119,3 +120,11 @@ def test_numeric_columns_and_year_ticks(spark):
 
 def market_sql_cols():
     return ("playerid", "gameid", "eur", "achievements_unlocked", "total_achievements")
+
+
+def test_genre_reports_move_rows_before_counting_players(spark):
+    p = _rows(spark, [_row(1, "A", 5.0, genres="['RPG']"), _row(1, "A", 5.0, genres=None), _row(1, "B", 5.0, genres=None),
+                      _row(2, "A", 5.0, genres="A,B,A")])
+    assert [tuple(r) for r in market.top_genre_diversity(p).collect()] == [(1, 2, ""), (2, 2, "A")]
+    plan = market._player_genres(p, raw_tokens)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
