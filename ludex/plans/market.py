@@ -162,14 +162,15 @@ def players_per_genre(p: DataFrame, n: int = 25) -> DataFrame:
 def price_vs_popularity_by_genre(p: DataFrame, n: int = 20) -> DataFrame:
     """Mean price and distinct players of the n cleaned genres with most players.
 
-    Rows are pre-aggregated to (player, genres text) with price sums and
-    counts before the explode; the mean is rebuilt from those sums.
+    Prices are summed per genres text before the explode; the mean is rebuilt
+    from those sums.
     """
-    pre = p.groupBy("playerid", "genres").agg(F.sum("eur").alias("s"), F.count("eur").alias("c"))
-    ex = pre.select("playerid", "s", "c", F.explode(F.array_distinct(genre_list("genres"))).alias("genre"))
-    g = ex.groupBy("genre").agg(F.countDistinct("playerid").alias("total_players"),
-                                F.try_divide(F.sum("s"), F.sum("c")).alias("avg_price"))
-    return top_n(g, n, [F.desc("total_players"), F.asc("genre")]) \
+    players = _player_genres(p, genre_list).select("playerid", F.explode("found").alias("genre")) \
+        .groupBy("genre").agg(F.count("playerid").alias("total_players"))
+    texts = p.groupBy("genres").agg(F.sum("eur").alias("s"), F.count("eur").alias("c"))
+    prices = texts.select("s", "c", F.explode(F.array_distinct(genre_list("genres"))).alias("genre")) \
+        .groupBy("genre").agg(F.try_divide(F.sum("s"), F.sum("c")).alias("avg_price"))
+    return top_n(players.join(prices, "genre"), n, [F.desc("total_players"), F.asc("genre")]) \
         .select("rank", "genre", "avg_price", "total_players")
 
 
