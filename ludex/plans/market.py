@@ -147,15 +147,21 @@ def players_per_country(p: DataFrame, n: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- genres
 
-def players_per_genre(p: DataFrame, n: int = 25) -> DataFrame:
-    """The n raw genre tokens with most distinct players.
+def _player_genres(p: DataFrame, tokens) -> DataFrame:
+    """One row per player with the distinct ``tokens`` of all their genres texts.
 
-    Purchases are first reduced to distinct (player, genres text), so the
-    explode runs over far fewer rows than the table has.
-    """
-    pg = p.select("playerid", "genres").distinct()
-    tok = pg.select("playerid", F.explode(raw_tokens("genres")).alias("genre")).where(F.col("genre") != "")
-    g = tok.groupBy("genre").agg(F.countDistinct("playerid").alias("players"))
+    The rows of a player are brought together before anything is counted: most
+    players have a text only once, so counting first would hold nearly all rows
+    in memory and save nothing."""
+    texts = p.select("playerid", F.coalesce("genres", F.lit("")).alias("genres")).repartition("playerid") \
+        .groupBy("playerid").agg(F.collect_set("genres").alias("texts"))
+    return texts.select("playerid", F.array_distinct(F.flatten(F.transform("texts", lambda t: tokens(t)))).alias("found"))
+
+
+def players_per_genre(p: DataFrame, n: int = 25) -> DataFrame:
+    """The n raw genre tokens with most distinct players."""
+    tok = _player_genres(p, raw_tokens).select("playerid", F.explode("found").alias("genre")).where(F.col("genre") != "")
+    g = tok.groupBy("genre").agg(F.count("playerid").alias("players"))
     return top_n(g, n, [F.desc("players"), F.asc("genre")]).select("rank", "genre", "players")
 
 
@@ -184,17 +190,6 @@ def genre_combo_stats(p: DataFrame, min_rows: int = 10, n: int = 20) -> DataFram
         .select("rank", "genre_combo", "avg_price", "total_players", "num_rows")
 
 
-def _player_genres(p: DataFrame, tokens) -> DataFrame:
-    """One row per player with the distinct ``tokens`` of all their genres texts.
-
-    The rows of a player are brought together before anything is counted: most
-    players have a text only once, so counting first would hold nearly all rows
-    in memory and save nothing."""
-    texts = p.select("playerid", F.coalesce("genres", F.lit("")).alias("genres")).repartition("playerid") \
-        .groupBy("playerid").agg(F.collect_set("genres").alias("texts"))
-    return texts.select("playerid", F.array_distinct(F.flatten(F.transform("texts", lambda t: tokens(t)))).alias("found"))
-
-
 def top_genre_diversity(p: DataFrame, n: int = 20) -> DataFrame:
     """The n players with most distinct raw genre tokens, with their most
     frequent token (ties to the smallest), which only their rows are searched for."""
