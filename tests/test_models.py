@@ -257,3 +257,13 @@ def test_network_gradient_is_the_slope_of_the_error():
 
     steps = np.eye(len(vec)) * 1e-6
     assert np.allclose(MD._gradient(vec, sizes, x, y, w), [(error(vec + s) - error(vec - s)) / 2e-6 for s in steps], atol=1e-4)
+
+
+def test_counted_rows_are_those_of_all_purchases(spark, sf0001, cls2):
+    counted = MD.code_points(spark, sf0001)
+    assert counted.count() < cls2.count()
+    for split, own in cls2.groupBy("split", "label").count().toPandas().groupby("split"):
+        got = counted.where(F.col("split") == split).groupBy("label").agg(F.sum("rows").alias("n")).collect()
+        assert {r.label: r.n for r in got} == dict(zip(own["label"], own["count"]))
+    same = ["k", "validation_accuracy", "chosen"]
+    assert MD.knn_k_sweep(counted, [1, 4]).select(same).collect() == MD.knn_k_sweep(cls2, [1, 4]).select(same).collect()
