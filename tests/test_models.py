@@ -267,3 +267,8 @@ def test_counted_rows_are_those_of_all_purchases(spark, sf0001, cls2):
         assert {r.label: r.n for r in got} == dict(zip(own["label"], own["count"]))
     same = ["k", "validation_accuracy", "chosen"]
     assert MD.knn_k_sweep(counted, [1, 4]).select(same).collect() == MD.knn_k_sweep(cls2, [1, 4]).select(same).collect()
+
+
+def test_few_points_are_passed_over_by_few_tasks(spark):
+    stored = MD.stored_for_passes(spark.range(100).repartition(9))
+    assert stored.count() == 100 and stored.rdd.getNumPartitions() == 1
