@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.dates import utc_month
+from ludex.operators.sequence import sequential_index
 from ludex.plans.catalog import first_listings
 from ludex.sources.tables import read_table
 
@@ -33,27 +34,33 @@ def also_owned_games(purchases: DataFrame, catalog: DataFrame, limit: int = 10)
     """For every game the ``limit`` catalog games whose owners overlap most
     with its own (owners of both / owners of either).
 
-    Each pair of a player's games is made once and counted before the shuffle.
-    A player's pairs grow with the square of their own games, which the catalog
-    bounds, never with the number of rows; the join is split where a player
-    has very many.
+    A player's games are sorted by their number of owners.  Each game is sent
+    with those after it, so pairs are made and counted where the less owned game
+    is, and never shuffled one by one.  A player's pairs grow with the square of
+    their own games, which the catalog bounds, never with the number of rows.
     """
     owned = purchases.where(F.col("gameid").isNotNull()).select("playerid", "gameid").distinct()
     owners = owned.groupBy("gameid").agg(F.count(F.lit(1)).alias("owners"))
-    pairs = owned.withColumnRenamed("gameid", "a").join(owned.withColumnRenamed("gameid", "b"), "playerid") \
-        .where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_players"))
-    both_ways = pairs.select("shared_players", F.explode(F.array(
-        F.struct(F.col("a").alias("gameid"), F.col("b").alias("related_gameid")),
-        F.struct(F.col("b").alias("gameid"), F.col("a").alias("related_gameid")))).alias("p")) \
-        .select("p.*", "shared_players")
-    related = first_listings(catalog.select("gameid", "title", "line_no")).join(owners, "gameid").select(
-        F.col("gameid").alias("related_gameid"), F.col("title").alias("related_title"),
-        F.col("owners").alias("related_owners"))
-    either = F.col("owners") + F.col("related_owners") - F.col("shared_players")
-    scored = both_ways.join(related, "related_gameid").join(owners, "gameid") \
-        .withColumn("similarity", F.col("shared_players") / either)
-    order = Window.partitionBy("gameid").orderBy(F.desc("similarity"), F.desc("shared_players"), "related_gameid")
-    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit).select(
+    listings = first_listings(catalog.select("gameid", "title", "line_no")).select("gameid", "title", F.lit(1).alias("listed"))
+    # a mark holds a game's owners, its place by gameid, and whether it is listed
+    mark = F.shiftleft("owners", 32) + 2 * F.col("place") + F.coalesce("listed", F.lit(0))
+    games = sequential_index(owners, ["gameid"], name="place", start=0).join(listings, "gameid", "left") \
+        .select("gameid", "title", mark.alias("mark")).checkpoint()
+    lists = owned.join(games.select("gameid", "mark"), "gameid").groupBy("playerid").agg(F.array_sort(F.collect_list("mark")).alias("marks"))
+    after = F.slice("marks", F.col("at") + 2, F.size("marks"))
+    pairs = lists.select("marks", F.posexplode("marks").alias("at", "a")).where(F.col("at") + 1 < F.size("marks")) \
+        .select("a", after.alias("others")).repartition("a") \
+        .select("a", F.explode("others").alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_players"))
+    either = F.shiftright("a", 32) + F.shiftright("b", 32) - F.col("shared_players")
+    scored = pairs.select("shared_players", (F.col("shared_players") / either).alias("similarity"), F.explode(F.array(
+        F.struct(F.col("a").alias("game"), F.col("b").alias("related")),
+        F.struct(F.col("b").alias("game"), F.col("a").alias("related")))).alias("p")) \
+        .select("p.*", "shared_players", "similarity").where(F.col("related").bitwiseAND(F.lit(1)) == 1)
+    place = F.col("related").bitwiseAND(F.lit((1 << 32) - 1))
+    order = Window.partitionBy("game").orderBy(F.desc("similarity"), F.desc("shared_players"), place)
+    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
+    related = games.select(F.col("mark").alias("related"), F.col("gameid").alias("related_gameid"), F.col("title").alias("related_title"))
+    return best.join(related, "related").join(games.select("gameid", F.col("mark").alias("game")), "game").select(
         "gameid", "rank", "related_gameid", "related_title", "shared_players", "similarity")
 
 

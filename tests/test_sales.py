@@ -1,6 +1,7 @@
 """Sales reports against their plain-SQL statements."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -40,3 +41,11 @@ def test_monthly_sales_by_utc_month_in_any_session_zone(spark):
     assert got == [(dt.date(2024, 1, 1), 1, 2.0, 1, 1), (dt.date(2024, 2, 1), 0, 0.0, 0, 0),
                    (dt.date(2024, 3, 1), 0, 0.0, 0, 0), (dt.date(2024, 4, 1), 1, 0.0, 1, 0)]
     assert sales.monthly_sales(spark.createDataFrame([], PURCHASE_TIMES)).collect() == []
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_of_games_are_not_shuffled_one_by_one(spark, sf0001):
+    assert not re.search(r"hashpartitioning\(a#\d+L, b#", plan(sales.also_owned_games_job(spark, sf0001)))
