@@ -69,14 +69,22 @@ def player_recommendations(purchases: DataFrame, related: DataFrame, catalog: Da
     often owned with, and the game behind each.
 
     ``related`` has the rows of :func:`also_owned_games`, at most ten for a game,
-    so candidates grow in line with the purchases."""
-    owned = purchases.where("gameid is not null").select("playerid", "gameid").distinct()
-    pointed = related.select(F.col("gameid").alias("because_gameid"), F.col("related_gameid").alias("gameid"), "similarity")
-    found = (owned.withColumnRenamed("gameid", "because_gameid").join(pointed, "because_gameid")
-             .groupBy("playerid", "gameid")
-             .agg(F.round(F.sum("similarity"), 9).alias("score"),
+    so candidates grow in line with the purchases.  A game's candidates are sent
+    to its players as one row, and parted only there."""
+    owned = purchases.where("gameid is not null").select("playerid", F.col("gameid").alias("because_gameid")).distinct()
+    pointed = related.groupBy(F.col("gameid").alias("because_gameid")).agg(
+        F.collect_list(F.struct("related_gameid", "similarity")).alias("p")) \
+        .select("because_gameid", F.col("p.related_gameid").alias("games"), F.col("p.similarity").alias("similarities"))
+    # the game itself comes along without a similarity, to leave out what the player owns
+    offered = owned.join(pointed, "because_gameid", "left").repartition("playerid").select(
+        "playerid", "because_gameid", F.explode(F.arrays_zip(
+            F.concat(F.array("because_gameid"), F.coalesce("games", F.array().cast("array<long>"))).alias("gameid"),
+            F.concat(F.array(F.lit(None).cast("double")), F.coalesce("similarities", F.array().cast("array<double>"))).alias("similarity")))
+        .alias("c")).select("playerid", "because_gameid", F.col("c.gameid").alias("gameid"), F.col("c.similarity").alias("similarity"))
+    found = (offered.groupBy("playerid", "gameid")
+             .agg(F.round(F.sum("similarity"), 9).alias("score"), F.count_if(F.col("similarity").isNull()).alias("own"),
                   F.max_by("because_gameid", F.struct("similarity", -F.col("because_gameid"))).alias("because_gameid"))
-             .join(owned, ["playerid", "gameid"], "left_anti"))
+             .where("own = 0"))
     order = Window.partitionBy("playerid").orderBy(F.desc("score"), "gameid")
     best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
     titles = first_listings(catalog.select("gameid", "title", "line_no")).select("gameid", "title")

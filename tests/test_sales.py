@@ -49,3 +49,7 @@ def plan(df) -> str:
 
 def test_pairs_of_games_are_not_shuffled_one_by_one(spark, sf0001):
     assert not re.search(r"hashpartitioning\(a#\d+L, b#", plan(sales.also_owned_games_job(spark, sf0001)))
+
+
+def test_candidates_are_sent_to_players_in_one_row_a_game(spark, sf0001):
+    assert not re.search(r"hashpartitioning\(playerid#\d+L, gameid#", plan(sales.player_recommendations_job(spark, sf0001)))
