Deal players out by the number of purchases, for player_recommendations

Symptom: tasks that sort a player's candidates hold more the larger the store is, and spill to disk once memory is short.
Evidence: each purchase becomes up to eleven rows behind the shuffle, whose parts don't follow that. At 3.1 million purchases one of 12 tasks holds up to 453 MB; with some 60 MB for a task, these tasks spilled 751 MB.
Fix: players go to one part for every 50,000 purchases, so what a task sorts stays the same as the store grows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3198 -> 2470 s, shuffle 6.43 -> 7.51 GB, spill 11.63 -> 0.11 GB, read 0.31 -> 0.31 GB, longest task 48 -> 11 s, peak JVM execution memory of a task 2617 -> 1141 MB; at 6 GB of input CPU 17057 -> 13735 s, shuffle 53.29 -> 59.35 GB, spill 73.36 -> 18.68 GB, read 1.88 -> 1.88 GB, longest task 47 -> 49 s, peak JVM execution memory of a task 2449 -> 1980 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.dates import utc_month
+from ludex.operators.parts import parts_of
 from ludex.operators.sequence import sequential_index
 from ludex.plans.catalog import first_listings
 from ludex.sources.tables import read_table
@@ -70,13 +71,14 @@ def player_recommendations(purchases: DataFrame, related: DataFrame, catalog: Da
 
     ``related`` has the rows of :func:`also_owned_games`, at most ten for a game,
     so candidates grow in line with the purchases.  A game's candidates are sent
-    to its players as one row, and parted only there."""
+    to its players as one row, and parted only there.  The players are dealt out
+    by the number of purchases, so a task has room to sort their candidates."""
     owned = purchases.where("gameid is not null").select("playerid", F.col("gameid").alias("because_gameid")).distinct()
     pointed = related.groupBy(F.col("gameid").alias("because_gameid")).agg(
         F.collect_list(F.struct("related_gameid", "similarity")).alias("p")) \
         .select("because_gameid", F.col("p.related_gameid").alias("games"), F.col("p.similarity").alias("similarities"))
     # the game itself comes along without a similarity, to leave out what the player owns
-    offered = owned.join(pointed, "because_gameid", "left").repartition("playerid").select(
+    offered = owned.join(pointed, "because_gameid", "left").repartition(parts_of(purchases.count()), "playerid").select(
         "playerid", "because_gameid", F.explode(F.arrays_zip(
             F.concat(F.array("because_gameid"), F.coalesce("games", F.array().cast("array<long>"))).alias("gameid"),
             F.concat(F.array(F.lit(None).cast("double")), F.coalesce("similarities", F.array().cast("array<double>"))).alias("similarity")))

@@ -53,3 +53,23 @@ def test_pairs_of_games_are_not_shuffled_one_by_one(spark, sf0001):
 
 def test_candidates_are_sent_to_players_in_one_row_a_game(spark, sf0001):
     assert not re.search(r"hashpartitioning\(playerid#\d+L, gameid#", plan(sales.player_recommendations_job(spark, sf0001)))
+
+
+def test_players_are_dealt_out_by_the_number_of_purchases(spark):
+    purchases = spark.range(120_000).selectExpr("id AS playerid", "id % 7 AS gameid")
+    related = spark.createDataFrame([(1, 2, 0.5)], "gameid long, related_gameid long, similarity double")
+    catalog = spark.createDataFrame([(2, "Two", 1)], "gameid long, title string, line_no long")
+    got = sales.player_recommendations(purchases, related, catalog)
+    assert re.search(r"hashpartitioning\(playerid#\d+L, 3\), REPARTITION", plan(got))
+    assert got.count() == purchases.where("gameid = 1").count()
+
+
+def test_recommendations_with_repeated_and_null_games_and_without_purchases(spark):
+    related = spark.createDataFrame([(10, 20, 0.5), (10, 30, 0.25), (20, 30, 0.25), (20, 10, 0.5)],
+                                    "gameid long, related_gameid long, similarity double")
+    catalog = spark.createDataFrame([(30, None, 1), (30, "Later", 2), (20, "Two", 3)], "gameid long, title string, line_no long")
+    rows = [(1, 10), (1, 10), (1, 20), (1, None), (2, None), (3, 10), (4, 99)]
+    purchases = spark.createDataFrame(rows, "playerid long, gameid long")
+    got = sales.player_recommendations(purchases, related, catalog)
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 30, None, 0.5, 10), (3, 1, 20, "Two", 0.5, 10), (3, 2, 30, None, 0.25, 10)]
+    assert sales.player_recommendations(purchases.limit(0), related, catalog).collect() == []
