Rank fewer pairs of games in smaller parts, for also_owned_games

Symptom: tasks that count and rank pairs of games hold more the larger the store is, and spill to disk once memory is short.
Evidence: at 3.1 million purchases one of 12 tasks holds up to 654 MB; with some 60 MB for a task, 1,172 MB were spilled. Of 20 million pairs 17 million come from one player alone, and all were sorted in both directions.
Fix: games go to one part for every 50,000 purchases. A pair from one player alone is ranked only where the related game is among that player's least owned listed games, since only there it can be among the best. A player's repeated purchases fall away where their games are listed, without a shuffle for it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1720 -> 1142 s, shuffle 4.03 -> 4.74 GB, spill 6.85 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 46 -> 10 s, peak JVM execution memory of a task 2617 -> 436 MB; at 6 GB of input CPU 8754 -> 6418 s, shuffle 35.05 -> 35.28 GB, spill 46.03 -> 1.77 GB, read 1.24 -> 1.24 GB, longest task 49 -> 46 s, peak JVM execution memory of a task 2449 -> 738 MB.

@@ -39,26 +39,34 @@ def also_owned_games(purchases: DataFrame, catalog: DataFrame, limit: int = 10)
     with those after it, so pairs are made and counted where the less owned game
     is, and never shuffled one by one.  A player's pairs grow with the square of
     their own games, which the catalog bounds, never with the number of rows.
+    Games are dealt out by the number of purchases, so a task has room for the
+    pairs, and most pairs that a single player makes are left out of the ranking.
     """
-    owned = purchases.where(F.col("gameid").isNotNull()).select("playerid", "gameid").distinct()
-    owners = owned.groupBy("gameid").agg(F.count(F.lit(1)).alias("owners"))
+    bought = purchases.where(F.col("gameid").isNotNull()).select("playerid", "gameid")
+    owners = bought.distinct().groupBy("gameid").agg(F.count(F.lit(1)).alias("owners"))
     listings = first_listings(catalog.select("gameid", "title", "line_no")).select("gameid", "title", F.lit(1).alias("listed"))
     # a mark holds a game's owners, its place by gameid, and whether it is listed
     mark = F.shiftleft("owners", 32) + 2 * F.col("place") + F.coalesce("listed", F.lit(0))
     games = sequential_index(owners, ["gameid"], name="place", start=0).join(listings, "gameid", "left") \
         .select("gameid", "title", mark.alias("mark")).checkpoint()
-    lists = owned.join(games.select("gameid", "mark"), "gameid").groupBy("playerid").agg(F.array_sort(F.collect_list("mark")).alias("marks"))
+    lists = bought.join(games.select("gameid", "mark"), "gameid").groupBy("playerid").agg(F.array_sort(F.collect_set("mark")).alias("marks"))
     after = F.slice("marks", F.col("at") + 2, F.size("marks"))
-    pairs = lists.select("marks", F.posexplode("marks").alias("at", "a")).where(F.col("at") + 1 < F.size("marks")) \
-        .select("a", after.alias("others")).repartition("a") \
-        .select("a", F.explode("others").alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_players"))
+    # A game related through one player only ranks below all less owned games of that player.
+    # So it can be among the best only up to the player's listed game ``last``, which has ``limit`` before it.
+    last = F.get(F.filter("marks", lambda mark: mark.bitwiseAND(F.lit(1)) == 1), F.lit(limit))
+    sales = games.agg(F.sum(F.shiftright("mark", 32))).first()[0] or 0
+    pairs = lists.select("marks", last.alias("last"), F.posexplode("marks").alias("at", "a")).where(F.col("at") + 1 < F.size("marks")) \
+        .select("a", "last", after.alias("others")).repartition(parts_of(sales), "a") \
+        .select("a", "last", F.explode("others").alias("b")).groupBy("a", "b") \
+        .agg(F.count(F.lit(1)).alias("shared_players"), F.max("last").alias("last"))
     either = F.shiftright("a", 32) + F.shiftright("b", 32) - F.col("shared_players")
-    scored = pairs.select("shared_players", (F.col("shared_players") / either).alias("similarity"), F.explode(F.array(
+    scored = pairs.select("shared_players", "last", (F.col("shared_players") / either).alias("similarity"), F.explode(F.array(
         F.struct(F.col("a").alias("game"), F.col("b").alias("related")),
         F.struct(F.col("b").alias("game"), F.col("a").alias("related")))).alias("p")) \
-        .select("p.*", "shared_players", "similarity").where(F.col("related").bitwiseAND(F.lit(1)) == 1)
-    place = F.col("related").bitwiseAND(F.lit((1 << 32) - 1))
-    order = Window.partitionBy("game").orderBy(F.desc("similarity"), F.desc("shared_players"), place)
+        .where(F.col("p.related").bitwiseAND(F.lit(1)) == 1).where("shared_players > 1 or last is null or p.related <= last") \
+        .select("p.*", "shared_players", "similarity")
+    # games equal in both have equally many owners, so their marks are in the order of gameid
+    order = Window.partitionBy("game").orderBy(F.desc("similarity"), F.desc("shared_players"), "related")
     best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
     related = games.select(F.col("mark").alias("related"), F.col("gameid").alias("related_gameid"), F.col("title").alias("related_title"))
     return best.join(related, "related").join(games.select("gameid", F.col("mark").alias("game")), "game").select(

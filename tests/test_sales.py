@@ -73,3 +73,31 @@ def test_recommendations_with_repeated_and_null_games_and_without_purchases(spar
     got = sales.player_recommendations(purchases, related, catalog)
     assert sorted(map(tuple, got.collect())) == [(1, 1, 30, None, 0.5, 10), (3, 1, 20, "Two", 0.5, 10), (3, 2, 30, None, 0.25, 10)]
     assert sales.player_recommendations(purchases.limit(0), related, catalog).collect() == []
+
+
+def test_pairs_are_dealt_out_by_the_number_of_purchases(spark):
+    purchases = spark.range(120_000).selectExpr("id div 2 AS playerid", "id % 5 AS gameid")
+    catalog = spark.createDataFrame([(2, "Two", 1)], "gameid long, title string, line_no long")
+    assert re.search(r"hashpartitioning\(a#\d+L, 3\), REPARTITION", plan(sales.also_owned_games(purchases, catalog)))
+
+
+@pytest.mark.parametrize("limit", [1, 2, 3])
+def test_best_related_games_of_players_with_many_games(spark, limit):
+    """Few players share more than one game here, so ties and single players decide nearly every place."""
+    owned = {(p, g) for p in range(12) for g in range(40) if (p * 7 + g * g) % 5 < 2 or g == p}
+    titles = {g: f"Game {g}" for g in range(40) if g % 6}
+    rows = [*owned, *list(owned)[:50], (3, None), (99, None)]
+    owners = {g: {p for p, x in owned if x == g} for g in range(40)}
+    expected = set()
+    for g in owners:
+        near = [(-len(owners[g] & owners[r]) / len(owners[g] | owners[r]), -len(owners[g] & owners[r]), r)
+                for r in titles if r != g and owners[g] & owners[r]]
+        expected |= {(g, k, r, titles[r], -n, -s) for k, (s, n, r) in enumerate(sorted(near)[:limit], 1)}
+    got = sales.also_owned_games(spark.createDataFrame(rows, "playerid long, gameid long"),
+                                 spark.createDataFrame([(g, t, g) for g, t in titles.items()], "gameid long, title string, line_no long"), limit)
+    assert set(map(tuple, got.collect())) == expected
+
+
+def test_no_purchases_have_no_related_games(spark):
+    catalog = spark.createDataFrame([(2, "Two", 1)], "gameid long, title string, line_no long")
+    assert sales.also_owned_games(spark.createDataFrame([], "playerid long, gameid long"), catalog).collect() == []
