Sum up titles once for three panels, for developer_dashboard

Symptom: the kept purchases are read eight times for six panels.
Evidence: the three title panels share one aggregation in the code, but each panel is written on its own and works it out again; one more pass only counts the rows.
Fix: players and prices per title are stored once and the three panels read them. The pass that works them out also fills what is kept, so the count is gone.
Effect: at 1 GB of input CPU 894 -> 812 s, shuffle 2.44 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.13 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3905 -> 3440 s, shuffle 12.59 -> 10.57 GB, spill 3.97 -> 2.23 GB, read 29.37 -> 18.88 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 659 -> 859 s, shuffle 2.17 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 3.33 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ludex.operators.ranking import top_n
 from ludex.plans import market
-from ludex.session import output_dir
+from ludex.session import checkpoint_dir, output_dir
 from ludex.sources.sinks import replace_table
 from ludex.sources.tables import read_table
 
@@ -20,8 +20,10 @@ PANELS = ("genre_price_popularity", "developers", "countries", "expensive_games"
 
 def dashboard_panels(p: DataFrame) -> dict[str, DataFrame]:
     """The six panels over one purchases DataFrame.  The three title panels
-    share one aggregation per title."""
-    per_title = market._title_price_stats(p)
+    share one aggregation per title, which is worked out and stored here: each
+    panel is written on its own and would work it out again."""
+    checkpoint_dir(p.sparkSession)
+    per_title = market._title_price_stats(p).checkpoint()
     most_played = top_n(per_title.withColumnRenamed("unique_players", "players"), 20,
                                [F.desc("players"), F.asc("title")]).select("rank", "title", "players")
     return {
@@ -38,7 +40,8 @@ def developer_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write the six panel tables from one snapshot of purchases.
 
     The needed columns are read once and kept (memory, spilling to disk)
-    while the panels are computed, so every panel sees the same rows.  Each
+    while the panels are computed, so every panel sees the same rows.  The pass
+    that sums up titles is the first and fills what is kept.  Each
     panel is published as dashboard_<panel>, replaced whole by the next run.
     Returns (panel, rows written).
     """
@@ -46,7 +49,6 @@ def developer_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None
     cols = ["playerid", "country", "title", "developers", "genres", "eur"]
     snap = read_table(spark, data_dir, "purchases").select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        snap.count()
         counts = []
         for name, df in dashboard_panels(snap).items():
             written = replace_table(df, os.path.join(out, name), publish_as=f"dashboard_{name}")
